@@ -54,9 +54,16 @@ def _measures() -> list:
     ]
 
 
-def margin_kpis(box_recipes: DataFrame) -> DataFrame:
-    """Headline order KPIs per week and entity: boxes, kits, revenue, cost, AOV, ASP, margins."""
-    agg = unique_lines(box_recipes).groupBy("week", "entity").agg(*_measures())
+def _lines(box_recipes: DataFrame, unique: bool) -> DataFrame:
+    return box_recipes if unique else unique_lines(box_recipes)
+
+
+def margin_kpis(box_recipes: DataFrame, unique: bool = False) -> DataFrame:
+    """Headline order KPIs per week and entity: boxes, kits, revenue, cost, AOV, ASP, margins.
+
+    ``unique=True`` states that the lines are already one row per recipe line.
+    """
+    agg = _lines(box_recipes, unique).groupBy("week", "entity").agg(*_measures())
     return agg.select(
         "week", "entity", "boxes", "kits", "gross", "net", "cost",
         div0("gross", "boxes").alias("aov"),
@@ -66,13 +73,13 @@ def margin_kpis(box_recipes: DataFrame) -> DataFrame:
     )
 
 
-def _margin_by(box_recipes: DataFrame, dims: Sequence[str]) -> DataFrame:
+def _margin_by(box_recipes: DataFrame, dims: Sequence[str], unique: bool = False) -> DataFrame:
     """Margin per ``dims`` with AOV relative to all boxes of the week and entity.
 
     One aggregation at (week, entity, dims) including NULL dims; the week's
     box total is a window over those aggregated rows, then NULL dims go.
     """
-    agg = unique_lines(box_recipes).groupBy("week", "entity", *dims).agg(*_measures())
+    agg = _lines(box_recipes, unique).groupBy("week", "entity", *dims).agg(*_measures())
     all_boxes = F.sum("boxes").over(Window.partitionBy("week", "entity"))
     agg = agg.withColumn("all_boxes", all_boxes)
     keep = F.lit(True)
@@ -92,14 +99,14 @@ def _margin_by(box_recipes: DataFrame, dims: Sequence[str]) -> DataFrame:
     return out.orderBy(F.desc("gross"))
 
 
-def margin_by_type(box_recipes: DataFrame) -> DataFrame:
+def margin_by_type(box_recipes: DataFrame, unique: bool = False) -> DataFrame:
     """Order revenue, per-box, per-kit and per-serve values and margins per product type."""
-    return _margin_by(box_recipes, ["product_type"])
+    return _margin_by(box_recipes, ["product_type"], unique)
 
 
-def margin_by_tag(box_recipes: DataFrame) -> DataFrame:
+def margin_by_tag(box_recipes: DataFrame, unique: bool = False) -> DataFrame:
     """As ``margin_by_type`` per primary tag and product type."""
-    return _margin_by(box_recipes, ["primary_tag", "product_type"])
+    return _margin_by(box_recipes, ["primary_tag", "product_type"], unique)
 
 
 def incremental_revenue(
@@ -107,6 +114,7 @@ def incremental_revenue(
     week_from: str = REVIEW_WEEKS[0],
     week_to: str = REVIEW_WEEKS[1],
     types: Sequence[str] = INCREMENTAL_TYPES,
+    unique: bool = False,
 ) -> DataFrame:
     """Non-core revenue per person for upgrade and surcharge recipes.
 
@@ -114,7 +122,7 @@ def incremental_revenue(
     sum of box sizes (NULL when that is 0), for lines with positive non-core
     revenue in the week range (inclusive, as text).
     """
-    rows = unique_lines(box_recipes).where(
+    rows = _lines(box_recipes, unique).where(
         F.col("product_type").isin(*types)
         & F.col("week").between(week_from, week_to)
         & (F.col(NON_CORE) > 0)

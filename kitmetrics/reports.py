@@ -9,8 +9,12 @@ from a catalog or on a stream's micro-batches.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kitmetrics.jobs import refresh, review
 from kitmetrics.plans import (
     allocation,
     boxcount,
@@ -23,7 +27,10 @@ from kitmetrics.plans import (
     menu,
     production,
 )
-from kitmetrics.sources.tables import load
+from kitmetrics.session import output_dir
+from kitmetrics.sources import ingest
+from kitmetrics.sources.tables import load, table_path
+from kitmetrics.streaming import totals
 
 
 def _t(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -337,3 +344,76 @@ def budget_price_matrix(spark: SparkSession, base: str) -> DataFrame:
 # Lookups
 def week_list(spark: SparkSession, base: str) -> DataFrame:
     return lookups.week_list(*_t(spark, base, "week_calendar"))
+
+
+# Ingestion, review jobs, refresh and streams: these write tables under the
+# session's output folder (see ``kitmetrics.session.output_dir``), one folder
+# per input folder so that runs over different inputs never mix.
+def _out(spark: SparkSession, base: str, job: str) -> str:
+    tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
+    return f"{output_dir(spark)}/{job}/{tag}"
+
+
+def forecast_lines_ingest(spark: SparkSession, base: str) -> DataFrame:
+    out = _out(spark, base, "forecast_lines_ingest")
+    return ingest.ingest_forecast_lines(spark, table_path(base, "forecast_lines"),
+                                        f"{out}/forecast_lines", f"{out}/quarantine")
+
+
+def order_recipes_ingest(spark: SparkSession, base: str) -> DataFrame:
+    out = _out(spark, base, "order_recipes_ingest")
+    return ingest.ingest_order_recipes(spark, table_path(base, "box_recipes"),
+                                       f"{out}/order_recipes", f"{out}/quarantine")
+
+
+def cost_uploads_ingest(spark: SparkSession, base: str) -> DataFrame:
+    out = _out(spark, base, "cost_uploads_ingest")
+    return ingest.ingest_cost_uploads(spark, table_path(base, "cost_uploads"),
+                                      f"{out}/cost_uploads", f"{out}/quarantine")
+
+
+def forecast_cost_review_job(spark: SparkSession, base: str) -> DataFrame:
+    return review.forecast_cost_review_job(spark, base, _out(spark, base, "reports"))
+
+
+def order_margin_review_job(spark: SparkSession, base: str) -> DataFrame:
+    return review.order_margin_review_job(spark, base, _out(spark, base, "reports"))
+
+
+def box_count_review_job(spark: SparkSession, base: str) -> DataFrame:
+    return review.box_count_review_job(spark, base, _out(spark, base, "reports"))
+
+
+def menu_cogs_review_job(spark: SparkSession, base: str) -> DataFrame:
+    return review.menu_cogs_review_job(spark, base, _out(spark, base, "reports"))
+
+
+def budget_composition_job(spark: SparkSession, base: str) -> DataFrame:
+    return review.budget_composition_job(spark, base, _out(spark, base, "reports"))
+
+
+def cost_allocation_job(spark: SparkSession, base: str) -> DataFrame:
+    return review.cost_allocation_job(spark, base, _out(spark, base, "reports"))
+
+
+def late_week_refresh(spark: SparkSession, base: str) -> DataFrame:
+    return refresh.refresh_reports(spark, base, _out(spark, base, "reports"),
+                                   since=refresh.DEFAULT_LAST_REFRESH)
+
+
+def box_counts_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    out = _out(spark, base, "box_counts_stream")
+    return totals.box_counts_stream(spark, table_path(base, "box_counts"), f"{out}/totals",
+                                    f"{out}/checkpoint")
+
+
+def order_margin_stream_kpis(spark: SparkSession, base: str) -> DataFrame:
+    out = _out(spark, base, "order_margin_stream")
+    return totals.order_margin_stream(spark, table_path(base, "box_recipes"), f"{out}/kpis",
+                                      f"{out}/checkpoint")
+
+
+def cost_uploads_stream_totals(spark: SparkSession, base: str) -> DataFrame:
+    out = _out(spark, base, "cost_uploads_stream")
+    return totals.cost_uploads_stream(spark, table_path(base, "cost_uploads"), f"{out}/totals",
+                                      f"{out}/checkpoint")
