@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from kitmetrics.jobs import refresh, review
+from kitmetrics.operators import components
 from kitmetrics.plans import (
     allocation,
     boxcount,
@@ -417,3 +418,7 @@ def cost_uploads_stream_totals(spark: SparkSession, base: str) -> DataFrame:
     out = _out(spark, base, "cost_uploads_stream")
     return totals.cost_uploads_stream(spark, table_path(base, "cost_uploads"), f"{out}/totals",
                                       f"{out}/checkpoint")
+
+
+def supplier_sku_components(spark: SparkSession, base: str) -> DataFrame:
+    return components.supplier_sku_components(*_t(spark, base, "forecast_lines"))
