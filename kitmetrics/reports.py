@@ -23,6 +23,7 @@ from kitmetrics.plans import (
     cpk,
     customers,
     forecast,
+    kit_model,
     lookups,
     margin,
     menu,
@@ -422,3 +423,7 @@ def cost_uploads_stream_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def supplier_sku_components(spark: SparkSession, base: str) -> DataFrame:
     return components.supplier_sku_components(*_t(spark, base, "forecast_lines"))
+
+
+def kit_forecast_model(spark: SparkSession, base: str) -> DataFrame:
+    return kit_model.kit_forecast_model(*_t(spark, base, "forecast_lines", "slot_orders"))
