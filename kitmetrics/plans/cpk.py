@@ -33,16 +33,40 @@ SLOT_KEYS = ["version", "week", "entity", "slot", "recipe_size"]
 NOT_MAPPED = "not mapped"
 
 
+GRAIN_KEYS = SLOT_KEYS + ["dc", "recipe_title", "primary_tag", "product_type"]
+
+
+def slot_grain(forecast_lines: DataFrame) -> DataFrame:
+    """Forecast lines combined per slot, size, dc, title, tag and type.
+
+    Carries the cost-per-kit sums and the sum and count of the repeated kit
+    count, from which both the kit counts and the cost-per-kit views are
+    derived. Reports that need both read the lines once: the two branches
+    share this aggregate's exchange.
+    """
+    return forecast_lines.groupBy(*GRAIN_KEYS).agg(
+        F.sum("cpk").alias("cpk"),
+        F.sum("cpk_primary_tag").alias("cpk_primary_tag"),
+        F.sum("cpk_product_type").alias("cpk_product_type"),
+        F.sum("forecast_kitcount").alias("_k_sum"),
+        F.count("forecast_kitcount").alias("_k_n"),
+    )
+
+
+def _kit_counts_from_grain(grain: DataFrame) -> DataFrame:
+    per_dc = grain.groupBy(*SLOT_KEYS, "dc").agg(
+        F.try_divide(F.sum("_k_sum").cast("double"), F.sum("_k_n").cast("double")).alias("_avg")
+    )
+    return per_dc.groupBy(*SLOT_KEYS).agg(F.sum("_avg").cast("double").alias("kitcount"))
+
+
 def slot_kit_counts(forecast_lines: DataFrame) -> DataFrame:
     """Forecast kits per version, week, entity, slot and size.
 
     The repeated per-dc count is averaged per dc (NULL dc is its own dc), then
     the averages are summed over dcs.
     """
-    per_dc = forecast_lines.groupBy(*SLOT_KEYS, "dc").agg(
-        F.avg("forecast_kitcount").alias("_avg")
-    )
-    return per_dc.groupBy(*SLOT_KEYS).agg(F.sum("_avg").cast("double").alias("kitcount"))
+    return _kit_counts_from_grain(slot_grain(forecast_lines))
 
 
 def tag_map(slot_tags: DataFrame) -> DataFrame:
@@ -59,14 +83,30 @@ def tag_map(slot_tags: DataFrame) -> DataFrame:
 
 
 def _cpk_by_slot_exact(forecast_lines: DataFrame) -> DataFrame:
-    """cpk_by_slot with the decimal cpk sum and the numeric size kept."""
+    """cpk_by_slot with the decimal cpk sum and the numeric size kept.
+
+    One scan: the lines are combined to the slot grain, clustered by slot and
+    size, and the kit count is attached with windows instead of a self-join.
+    Within a slot and size, each dc's average comes from a window over the
+    dc, and the slot's kit count sums one average per dc. Those windows hold
+    the grain rows of one slot and size: a few per title, tag, type and dc.
+    """
+    grain = slot_grain(forecast_lines).repartition(*SLOT_KEYS)
+    by_dc = Window.partitionBy(*SLOT_KEYS, "dc")
+    dc_avg = F.try_divide(F.sum("_k_sum").over(by_dc).cast("double"),
+                          F.sum("_k_n").over(by_dc).cast("double"))
+    first_of_dc = F.row_number().over(by_dc.orderBy("recipe_title", "primary_tag", "product_type")) == 1
+    with_dc = grain.select(*GRAIN_KEYS, "cpk", F.when(first_of_dc, dc_avg).alias("_dc_avg"))
     keys = ["week", "entity", "version", "slot", "recipe_title", "recipe_size",
             "primary_tag", "product_type"]
-    cpk = forecast_lines.groupBy(*keys).agg(F.sum("cpk").alias("cpk"))
-    return cpk.join(slot_kit_counts(forecast_lines), SLOT_KEYS, "left").select(
+    by_slot = Window.partitionBy(*SLOT_KEYS)
+    rows = with_dc.select(
+        *GRAIN_KEYS, "cpk", F.sum("_dc_avg").over(by_slot).alias("kitcount"))
+    cpk = rows.groupBy(*keys).agg(F.sum("cpk").alias("cpk"), F.first("kitcount").alias("kitcount"))
+    return cpk.select(
         "week", "entity", "version", "slot", "recipe_title", "recipe_size",
         size_label("recipe_size").alias("size_label"), "primary_tag", "product_type",
-        "cpk", "kitcount",
+        "cpk", F.col("kitcount").cast("double").alias("kitcount"),
     )
 
 
@@ -78,9 +118,9 @@ def cpk_by_slot(forecast_lines: DataFrame) -> DataFrame:
     )
 
 
-def _kits_by_map(forecast_lines: DataFrame, slot_tags: DataFrame, dim: str) -> DataFrame:
+def _kits_by_map(grain: DataFrame, slot_tags: DataFrame, dim: str) -> DataFrame:
     """Slot kit counts summed per mapped ``dim`` (tag or type), size, version, entity, week."""
-    mapped = slot_kit_counts(forecast_lines).join(
+    mapped = _kit_counts_from_grain(grain).join(
         tag_map(slot_tags), ["entity", "week", "slot"], "inner"
     )
     return mapped.groupBy(dim, "recipe_size", "version", "entity", "week").agg(
@@ -95,8 +135,9 @@ def cpk_by_tag(forecast_lines: DataFrame, slot_tags: DataFrame) -> DataFrame:
     shows the whole tag's kits.
     """
     keys = ["week", "entity", "version", "primary_tag", "product_type", "recipe_size"]
-    cpk = forecast_lines.groupBy(*keys).agg(F.sum("cpk_primary_tag").alias("_cpk"))
-    kits = _kits_by_map(forecast_lines, slot_tags, "primary_tag")
+    grain = slot_grain(forecast_lines)
+    cpk = grain.groupBy(*keys).agg(F.sum("cpk_primary_tag").alias("_cpk"))
+    kits = _kits_by_map(grain, slot_tags, "primary_tag")
     return cpk.join(
         kits, ["primary_tag", "recipe_size", "version", "entity", "week"], "left"
     ).select(
@@ -109,8 +150,9 @@ def cpk_by_tag(forecast_lines: DataFrame, slot_tags: DataFrame) -> DataFrame:
 def cpk_by_type(forecast_lines: DataFrame, slot_tags: DataFrame) -> DataFrame:
     """Cost per kit per product type, size and version, with the type's kits from the tag map."""
     keys = ["week", "entity", "version", "product_type", "recipe_size"]
-    cpk = forecast_lines.groupBy(*keys).agg(F.sum("cpk_product_type").alias("_cpk"))
-    kits = _kits_by_map(forecast_lines, slot_tags, "product_type")
+    grain = slot_grain(forecast_lines)
+    cpk = grain.groupBy(*keys).agg(F.sum("cpk_product_type").alias("_cpk"))
+    kits = _kits_by_map(grain, slot_tags, "product_type")
     return cpk.join(kits, ["product_type", "recipe_size", "version", "entity", "week"], "left").select(
         "week", "entity", "version", "product_type",
         size_label("recipe_size").alias("size_label"), as_double("_cpk").alias("cpk"), "kitcount",
@@ -359,6 +401,19 @@ def tag_sku_variance_sku(forecast_lines: DataFrame, slot_tags: DataFrame) -> Dat
     return _version_compare(rows, ["week", "entity", "primary_tag", "sku_code", "sku_name"], unit)
 
 
+def tag_sku_variance_group(forecast_lines: DataFrame, slot_tags: DataFrame) -> DataFrame:
+    """v2 against v3 per SKU category over all slots of a primary tag (unit cost = cost / quantity)."""
+    rows = _tag_skus_exact(forecast_lines, slot_tags).where(
+        F.col("version").isin(BASE_VERSION, OTHER_VERSION)
+    ).withColumn("sku_group", F.substring("sku_code", 1, 3))
+
+    def unit(is_v):
+        return div0(F.coalesce(F.sum(F.when(is_v, F.col("cost"))), F.lit(0)),
+                    F.coalesce(F.sum(F.when(is_v, F.col("quantity"))), F.lit(0)))
+
+    return _version_compare(rows, ["week", "entity", "primary_tag", "sku_group"], unit)
+
+
 def sku_variance_totals(forecast_lines: DataFrame) -> DataFrame:
     """Slot totals of the v2/v3 SKU comparison with percentage changes (0 when v2 is 0)."""
     rows = _slot_skus_exact(forecast_lines).where(

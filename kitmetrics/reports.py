@@ -158,6 +158,10 @@ def tag_sku_variance_sku(spark: SparkSession, base: str) -> DataFrame:
     return cpk.tag_sku_variance_sku(*_t(spark, base, "forecast_lines", "slot_tags"))
 
 
+def tag_sku_variance_group(spark: SparkSession, base: str) -> DataFrame:
+    return cpk.tag_sku_variance_group(*_t(spark, base, "forecast_lines", "slot_tags"))
+
+
 def sku_variance_totals(spark: SparkSession, base: str) -> DataFrame:
     return cpk.sku_variance_totals(*_t(spark, base, "forecast_lines"))
 
