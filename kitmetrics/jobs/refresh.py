@@ -85,10 +85,12 @@ def refresh_reports(spark: SparkSession, base: str, out_dir: str | None = None,
         "box_count_review": review.box_count_reports,
         "menu_cogs_review": review.menu_cogs_reports,
     }
+    writes = []
     for folder, build in families.items():
         for name, df in build(spark, base).items():
             if "week" in df.columns:
-                write_table(_restrict(df, touched), f"{out}/{folder}/{name}")
+                writes.append(lambda d=df, p=f"{out}/{folder}/{name}": write_table(_restrict(d, touched), p))
+    review.run_concurrently(writes)
     latest = max(
         (df.agg(F.max(F.unix_seconds(col))).first()[0] or 0) for df, col in
         ((tables[n], c) for n, c in LOAD_TIME.items())

@@ -11,7 +11,8 @@ hiding an entity without errors in any week) stay exact.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +34,27 @@ def _in_range(df: DataFrame, week_from: str | None, week_to: str | None) -> Data
     return df
 
 
+# Reports of one job are independent Spark jobs; submitting a few at once keeps
+# the executors busy while one report waits on a small final stage.
+PARALLEL_WRITES = 4
+
+
+def run_concurrently(tasks: list[Callable[[], None]], workers: int = PARALLEL_WRITES) -> None:
+    """Run independent Spark actions from a small thread pool; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
+
+
 def write_reports(spark: SparkSession, built: Mapping[str, DataFrame], out_dir: str,
                   week_from: str | None = None, week_to: str | None = None) -> DataFrame:
     """Write each report as a table and return its rows per week."""
-    summaries = []
-    for name, df in built.items():
-        path = f"{out_dir}/{name}"
-        write_table(_in_range(df, week_from, week_to), path)
-        summaries.append(rows_per_week(spark, name, path, df.schema))
+    run_concurrently([
+        (lambda n=name, d=df: write_table(_in_range(d, week_from, week_to), f"{out_dir}/{n}"))
+        for name, df in built.items()
+    ])
+    summaries = [rows_per_week(spark, name, f"{out_dir}/{name}", df.schema)
+                 for name, df in built.items()]
     return reduce(DataFrame.unionByName, summaries)
 
 
