@@ -376,7 +376,7 @@ def slot_sku_variance_sku(forecast_lines: DataFrame) -> DataFrame:
     """v2 against v3 per SKU within each slot.
 
     Unit cost is the sum over sizes of each size's cost / quantity: a sum of
-    per-size ratios, as the review has always shown it, not a ratio of sums.
+    per-size ratios, as the SKU drill-down shows it, not a ratio of sums.
     """
     rows = _slot_skus_exact(forecast_lines).where(
         F.col("version").isin(BASE_VERSION, OTHER_VERSION) & F.col("sku_name").isNotNull()

@@ -1,9 +1,8 @@
 """Order margin reports over order-recipe lines (``box_recipes``).
 
 A recipe line may be loaded more than once; its copies are identical rows,
-so every report first keeps one row per ``recipe_line_id``. The pandas-style
-rules of the margin pages apply: sums skip NULLs and are 0 when empty, and a
-ratio with a zero denominator is 0.
+so every report first keeps one row per ``recipe_line_id``. Sums skip NULLs
+and are 0 when empty, and a ratio with a zero denominator is 0.
 """
 
 from __future__ import annotations
