@@ -122,3 +122,17 @@ select entity, week, boxes,
     as avg_4w
 from w
 """
+
+BOX_COUNT_TREND_SQL = """
+select week,
+  coalesce(sum(box_count) filter (where entity = 'AU' and source = 'EDW'), 0)::bigint au_edw,
+  coalesce(sum(box_count) filter (where entity = 'AU' and source = 'FACT'), 0)::bigint au_fact,
+  coalesce(sum(box_count) filter (where entity = 'AU' and source = 'ANZ'), 0)::bigint au_anz,
+  coalesce(sum(box_count) filter (where entity = 'AO' and source = 'EDW'), 0)::bigint ao_edw,
+  coalesce(sum(box_count) filter (where entity = 'AO' and source = 'FACT'), 0)::bigint ao_fact,
+  coalesce(sum(box_count) filter (where entity = 'AO' and source = 'ANZ'), 0)::bigint ao_anz,
+  coalesce(sum(box_count) filter (where entity = 'NZ' and source = 'EDW'), 0)::bigint nz_edw,
+  coalesce(sum(box_count) filter (where entity = 'NZ' and source = 'FACT'), 0)::bigint nz_fact,
+  coalesce(sum(box_count) filter (where entity = 'NZ' and source = 'ANZ'), 0)::bigint nz_anz
+from box_counts group by week order by week
+"""

@@ -279,3 +279,38 @@ select version, week, entity, rk::int as rank, sku_code, cost::double as cost,
   case when total = 0 then null else cost::double / total::double end as share
 from r where rk <= 10
 """
+
+SPLIT_ERROR_TREND_SQL = """
+with s as (select * from forecast_issues where issue_type = 'split'),
+w as (select version, week,
+        coalesce(sum(count_error) filter (where entity = 'AU'), 0) au,
+        coalesce(sum(count_error) filter (where entity = 'AO'), 0) ao,
+        coalesce(sum(count_error) filter (where entity = 'NZ'), 0) nz
+      from s group by all),
+t as (select *, sum(au) over (partition by version) tau, sum(ao) over (partition by version) tao,
+        sum(nz) over (partition by version) tnz from w)
+select version, week,
+  case when tau > 0 and au > 0 then au end::bigint as au,
+  case when tao > 0 and ao > 0 then ao end::bigint as ao,
+  case when tnz > 0 and nz > 0 then nz end::bigint as nz
+from t
+"""
+
+PRICE_ERROR_BY_ENTITY_SQL = """
+with p as (select * from forecast_issues where issue_type = 'price'),
+vw as (select distinct version, week from p),
+d(entity, sort_no) as (values ('AU', 1), ('AO', 2), ('NZ', 3)),
+s as (select version, week, entity, sum(total_costs) c from p group by all)
+select vw.version, vw.week, d.entity, d.sort_no::int as sort_no,
+  coalesce(trunc(s.c), 0)::bigint as total_costs
+from vw cross join d left join s using (version, week, entity)
+"""
+
+LATE_ROWS_BY_WEEK_SQL = """
+with c as (select week, min(day) start from week_calendar group by week)
+select f.week, count(*)::bigint as row_count,
+  case when any_value(c.start) is null then null
+       else sum(case when epoch(f.loaded_at) >= epoch(c.start::timestamp) + 14 * 86400
+                     then 1 else 0 end) end::bigint as late_rows
+from forecast_lines f left join c using (week) group by f.week
+"""

@@ -254,3 +254,15 @@ select week, count(*)::bigint as row_count, count(distinct recipe_line_id)::bigi
   (count(*) - count(distinct recipe_line_id))::bigint as repeated_rows
 from box_recipes group by week
 """
+
+SLOT_MARGIN_RANK_SQL = """
+with l as (select distinct on (recipe_line_id) * from box_recipes),
+s as (select week, entity, slot,
+        coalesce(sum(total_gross_revenue_excl_sales_tax), 0)::double gross,
+        coalesce(sum(total_direct_costs), 0)::double cost
+      from l group by all),
+r as (select *, dense_rank() over (partition by week, entity order by gross desc) rk from s)
+select week, entity, slot, gross,
+  case when gross = 0 then 0 else 100 * (1 - cost / gross) end as margin_pct, rk::int as rank
+from r where rk <= 5
+"""

@@ -161,3 +161,15 @@ select *, case when sales = 0 then 0 else cogs / sales end as cogs_per_sales,
   case when boxes = 0 then 0 else sales / boxes end as sales_per_box
 from a
 """
+
+SALES_COGS_BY_FAMILY_SQL = """
+with a as (
+  select version, week, entity, recipe_family,
+    coalesce(sum(sales_count_kit), 0)::bigint kits, coalesce(sum(box_count), 0)::bigint boxes,
+    (coalesce(sum(core_sales), 0) + coalesce(sum(non_core_sales), 0))::double total_sales,
+    (coalesce(sum(cogs), 0) + coalesce(sum(residual_cogs), 0))::double total_cogs
+  from slot_sales where recipe_family is not null group by all)
+select *, case when total_sales = 0 and total_cogs = 0 then 0
+               when total_sales = 0 then null else total_cogs / total_sales end as cogs_per_sales
+from a order by total_sales desc
+"""
