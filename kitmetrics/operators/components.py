@@ -1,14 +1,16 @@
-"""Connected components of a bipartite graph, as iterated DataFrame joins.
-
-Left nodes take the smallest left-node label reachable through right nodes:
-each round gives every right node the smallest label of its left neighbours
-and then every left node the smallest label of its right neighbours. The
-labels only decrease, and the loop stops when a round changes nothing, after
-at most the graph's diameter in rounds. Every round is an aggregate over the
-distinct edges (partial aggregation first, so a node with very many edges is
-combined before the shuffle), and its labels are checkpointed to the
-session's checkpoint folder so that lineage stays one round long and a lost
-executor recomputes at most one round.
+"""Connected components of a graph, as iterated DataFrame joins.
+
+Every round contracts the graph: each node moves to the neighbour (or itself)
+that comes first in a random order drawn for the round, edges follow their
+ends, and edges that became loops or repeats go. The order is a hash of node
+and round, so a retried task sees the same one. A round removes a constant
+share of the nodes in expectation whatever the graph's shape, so a chain takes
+a number of rounds that grows with the logarithm of its length. The loop ends
+when no edge is left.
+
+A node with very many edges is combined by partial aggregation before its
+shuffle, and the joins read checkpointed tables, so Spark can split a hot key.
+Checkpoints go to the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -19,31 +21,52 @@ from pyspark.sql import functions as F
 from kitmetrics.session import checkpoint_dir
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str,
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) per node of ``edges``; component is one node of the component.
+
+    ``edges`` has one row per link between the nodes in columns ``a`` and ``b``,
+    in either direction; repeats are fine, rows with a NULL end are ignored and
+    a node linked only to itself is its own component.
+    """
+    checkpoint_dir(edges.sparkSession)
+    ends = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna()
+    links = ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = links.distinct().checkpoint()
+    moves = []
+    while not moves or not links.isEmpty():
+        def drawn(node: str):
+            return F.struct(F.xxhash64(F.lit(len(moves)), node), F.col(node).alias("to"))
+
+        first = links.groupBy("a").agg(F.min(drawn("b")).alias("best"))
+        move = first.select(F.col("a").alias("node"),
+                            F.least(drawn("a"), "best")["to"].alias("to")).checkpoint()
+        links = (
+            links.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
+            .where("new_a != new_b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
+            .distinct().checkpoint()
+        )
+        moves.append(move)
+    found = moves.pop()
+    while moves:
+        found = moves.pop().join(found.toDF("to", "end"), "to", "left").select(
+            "node", F.coalesce("end", "to").alias("to")).checkpoint()
+    return found.toDF("node", "component")
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """(left, right, component) per distinct edge; component is the smallest left node.
 
     ``edges`` holds one row per link; rows with a NULL end are ignored.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    links = (edges.where(F.col(left).isNotNull() & F.col(right).isNotNull())
-             .select(left, right).distinct().checkpoint(eager=True))
-    labels = links.select(left).distinct().withColumn("component", F.col(left))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        right_labels = links.join(labels, left).groupBy(right).agg(
-            F.min("component").alias("component"))
-        new_labels = links.join(right_labels, right).groupBy(left).agg(
-            F.min("component").alias("component")).checkpoint(eager=True)
-        changed = new_labels.alias("n").join(labels.alias("o"), left).where(
-            F.col("n.component") < F.col("o.component")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("components did not settle within max_rounds")
-    return links.join(labels, left)
+    links = edges.select(left, right).dropna().distinct()
+    found = connected_components(
+        links.select(F.struct(F.lit(0).alias("side"), F.col(left).alias("id")).alias("a"),
+                     F.struct(F.lit(1).alias("side"), F.col(right).alias("id")).alias("b")),
+        "a", "b")
+    labels = found.where("node.side = 0").select(F.col("node.id").alias(left), "component")
+    smallest = labels.groupBy("component").agg(F.min(left).alias("smallest"))
+    labels = labels.join(smallest, "component").select(left, F.col("smallest").alias("component"))
+    return links.join(labels, left).select(left, right, "component")
 
 
 def supplier_sku_components(forecast_lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import duckdb
 from conftest import frame, rows_of
 
-from kitmetrics.operators.components import supplier_sku_components
+from kitmetrics.operators.components import connected_components, supplier_sku_components
 
 
 def _brute_force(edges):
@@ -44,13 +44,22 @@ def test_small_graph_with_null_links(spark):
 
 
 def test_long_chain_settles(spark):
-    links = [(f"S{i:03d}", f"P{i}") for i in range(30)] + [
-        (f"S{i + 1:03d}", f"P{i}") for i in range(29)]
+    links = [(f"S{i:04d}", f"P{i}") for i in range(2000)] + [
+        (f"S{i + 1:04d}", f"P{i}") for i in range(1999)]
     fl = frame(spark, "forecast_lines", [dict(sku_code=s, supplier_code=p) for s, p in links])
     got = rows_of(supplier_sku_components(fl))
     assert got == _brute_force(links)
 
 
+def test_components_of_a_general_graph(spark):
+    edges = [(1, 2), (2, 1), (3, 2), (7, 7), (9, 8), (8, 10), (None, 1)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b")
+    groups = {}
+    for node, component in found.collect():
+        groups.setdefault(component, set()).add(node)
+    assert sorted(map(sorted, groups.values())) == [[1, 2, 3], [7], [8, 9, 10]]
+
+
 def test_matches_union_find_on_forecast_lines(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     edges = duckdb.sql(
