@@ -33,13 +33,13 @@ LOAD_TIME = {
 def touched_weeks(tables: dict[str, DataFrame], since: datetime = DEFAULT_LAST_REFRESH) -> DataFrame:
     """Weeks and entities with rows loaded after ``since``, the tables holding them and their count.
 
-    Load times are compared as epoch seconds, independent of the session time
+    Load times are compared in microseconds, independent of the session time
     zone. Order-recipe lines count once per line id.
     """
-    cutoff = int(since.timestamp())
+    cutoff = round(since.timestamp() * 1_000_000)
     parts = []
     for name, df in tables.items():
-        new = df.where(F.unix_seconds(LOAD_TIME[name]) > cutoff)
+        new = df.where(F.unix_micros(LOAD_TIME[name]) > cutoff)
         if name == "box_recipes":
             counts = new.groupBy("week", "entity").agg(
                 F.count_distinct("recipe_line_id").alias("_n"))
@@ -65,8 +65,8 @@ def _restrict(df: DataFrame, touched: DataFrame) -> DataFrame:
 def _last_refresh(spark: SparkSession, state: str) -> datetime:
     if not table_exists(spark, state):
         return DEFAULT_LAST_REFRESH
-    row = spark.read.parquet(state).agg(F.max("refreshed_until_epoch")).first()
-    return datetime.fromtimestamp(row[0], tz=timezone.utc) if row and row[0] else DEFAULT_LAST_REFRESH
+    row = spark.read.parquet(state).agg(F.max("refreshed_until_micros")).first()
+    return datetime.fromtimestamp(row[0] / 1_000_000, tz=timezone.utc) if row and row[0] else DEFAULT_LAST_REFRESH
 
 
 def refresh_reports(spark: SparkSession, base: str, out_dir: str | None = None,
@@ -92,10 +92,10 @@ def refresh_reports(spark: SparkSession, base: str, out_dir: str | None = None,
                 writes.append(lambda d=df, p=f"{out}/{folder}/{name}": write_table(_restrict(d, touched), p))
     review.run_concurrently(writes)
     latest = max(
-        (df.agg(F.max(F.unix_seconds(col))).first()[0] or 0) for df, col in
+        (df.agg(F.max(F.unix_micros(col))).first()[0] or 0) for df, col in
         ((tables[n], c) for n, c in LOAD_TIME.items())
     )
-    until = max(datetime.fromtimestamp(latest, tz=timezone.utc), since)
-    stamp = spark.range(1).select(F.lit(int(until.timestamp())).alias("refreshed_until_epoch"))
+    until = max(datetime.fromtimestamp(latest / 1_000_000, tz=timezone.utc), since)
+    stamp = spark.range(1).select(F.lit(round(until.timestamp() * 1_000_000)).alias("refreshed_until_micros"))
     stamp.write.mode("overwrite").parquet(state)
     return touched

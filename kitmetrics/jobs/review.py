@@ -2,7 +2,8 @@
 
 Each job computes its reports (optionally only for a range of weeks), writes
 every report to ``<out_dir>/<report>`` partitioned by week (and entity where
-the report has one), replacing only the partitions it recomputed, and returns
+the report has one), replacing the whole table or, for a range of weeks, the
+partitions it recomputed, and returns
 (report, week, row_count) for the written tables. A week range is applied to
 the finished report, and Catalyst pushes it down to the scans wherever the
 report's groups stay within one week; reports that look across weeks (such as
@@ -49,8 +50,10 @@ def run_concurrently(tasks: list[Callable[[], None]], workers: int = PARALLEL_WR
 def write_reports(spark: SparkSession, built: Mapping[str, DataFrame], out_dir: str,
                   week_from: str | None = None, week_to: str | None = None) -> DataFrame:
     """Write each report as a table and return its rows per week."""
+    whole = week_from is None and week_to is None
     run_concurrently([
-        (lambda n=name, d=df: write_table(_in_range(d, week_from, week_to), f"{out_dir}/{n}"))
+        (lambda n=name, d=df: write_table(_in_range(d, week_from, week_to), f"{out_dir}/{n}",
+                                          whole=whole))
         for name, df in built.items()
     ])
     summaries = [rows_per_week(spark, name, f"{out_dir}/{name}", df.schema)
@@ -167,14 +170,14 @@ def cost_allocation_job(spark: SparkSession, base: str, out_dir: str | None = No
     br, ob, cu = (load(spark, base, n) for n in ("box_recipes", "order_boxes", "cost_uploads"))
     lines = allocation.shipped_kit_lines(br, ob)
     kits = allocation.kits_shipped_from_lines(lines)
-    write_table(kits, f"{out}/kits_shipped")
+    write_table(kits, f"{out}/kits_shipped", whole=True)
     kits = read_table(spark, f"{out}/kits_shipped", kits.schema)
     unit = allocation.kit_unit_cost_from(allocation.eligible_postings(cu), kits)
-    write_table(unit, f"{out}/kit_unit_cost")
+    write_table(unit, f"{out}/kit_unit_cost", whole=True)
     unit = read_table(spark, f"{out}/kit_unit_cost", unit.schema)
     boxes = allocation.box_direct_cost_from(lines, unit)
     write_table(boxes, f"{out}/box_direct_cost", [])
     boxes = read_table(spark, f"{out}/box_direct_cost", boxes.schema)
     margins = allocation.order_line_margin_from(ob, boxes)
-    write_table(margins, f"{out}/order_line_margin")
+    write_table(margins, f"{out}/order_line_margin", whole=True)
     return read_table(spark, f"{out}/order_line_margin", margins.schema)

@@ -10,7 +10,6 @@ from a catalog or on a stream's micro-batches.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -356,7 +355,7 @@ def week_list(spark: SparkSession, base: str) -> DataFrame:
 # session's output folder (see ``kitmetrics.session.output_dir``), one folder
 # per input folder so that runs over different inputs never mix.
 def _out(spark: SparkSession, base: str, job: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
     return f"{output_dir(spark)}/{job}/{tag}"
 
 

@@ -1,11 +1,14 @@
 """Writing report tables and upserting into them.
 
 Tables are Parquet folders. Report tables are partitioned by week (and entity
-where the report has one) and written with dynamic partition overwrite, so a
-run replaces exactly the partitions it recomputed and a rerun after a stop
-gives the same table. Merges read the partitions they replace, so the merged
-rows are checkpointed (to the session's shared checkpoint folder) before they
-overwrite their own source.
+where the report has one). A full rebuild replaces the whole table; a rebuild of
+some partitions replaces exactly those, by dynamic partition overwrite.
+
+Merges and upserts read the partitions that they replace. The merged rows are
+first written beside the table, in ``<table>_staged``, and then over the
+partitions. If a run stops in between, the next one writes the staged rows again
+before it does anything else, so no row is lost. A partition that loses its last
+row keeps one row marked as removed, which ``read_table`` leaves out.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kitmetrics.session import checkpoint_dir
+REMOVED = "_removed"
 
 
 def partition_columns(df: DataFrame) -> list[str]:
@@ -25,36 +28,37 @@ def partition_columns(df: DataFrame) -> list[str]:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    """Whether ``path`` is a folder with data files or partitions in it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(
+        not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(folder))
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                spread: int = 1) -> None:
-    """Write ``df`` at ``path``; with partitions, replace only the partitions it holds.
+                whole: bool = False) -> None:
+    """Write ``df`` at ``path``, over the partitions it holds or, if ``whole``, over the table.
 
-    Rows are clustered by partition value so that each partition gets few
-    files. ``spread`` > 1 splits every partition value over that many tasks
-    (by a hash of the whole row, so a retried task writes the same rows): use
-    it for fact tables where one week may hold a large share of the rows.
+    Rows are gathered by partition value, so that each partition gets few files,
+    and Spark splits what is larger than its advised partition size.
     """
     parts = list(partition_by if partition_by is not None else partition_columns(df))
     if parts:
-        cluster = [F.col(c) for c in parts]
-        if spread > 1:
-            cluster.append(F.pmod(F.xxhash64(*df.columns), F.lit(spread)))
-        (df.repartition(*cluster).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+        (df.hint("rebalance", *parts).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static" if whole else "dynamic")
+         .partitionBy(*parts).parquet(path))
     else:
         df.write.mode("overwrite").parquet(path)
 
 
+def _marked(schema: StructType) -> StructType:
+    return StructType([*schema.fields]).add(REMOVED, "boolean")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table back with its own schema and column order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    rows = spark.read.schema(_marked(schema)).parquet(path)
+    return rows.where(F.col(REMOVED).isNull()).select(*schema.fieldNames())
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
@@ -66,43 +70,68 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order_by: str) -> DataFram
     )
 
 
+def finish_replacement(spark: SparkSession, path: str, partition_by: Sequence[str],
+                       schema: StructType) -> None:
+    """Write the staged rows of a replacement over their partitions, if there are any."""
+    staged = f"{path}_staged"
+    if not table_exists(spark, staged):
+        return
+    rows = spark.read.schema(_marked(schema)).parquet(staged)
+    if not rows.isEmpty():
+        write_table(rows, path, partition_by)
+        spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(staged)
+
+
+def _replace(spark: SparkSession, rows: DataFrame, touched: DataFrame, path: str,
+             partition_by: Sequence[str], schema: StructType) -> None:
+    """Make ``rows`` the content of the ``touched`` partitions."""
+    emptied = touched.join(rows.select(*partition_by).distinct(), list(partition_by), "left_anti")
+    marked = rows.withColumn(REMOVED, F.lit(None).cast("boolean")).unionByName(
+        emptied.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
+    marked.write.mode("overwrite").parquet(f"{path}_staged")
+    finish_replacement(spark, path, partition_by, schema)
+
+
 def upsert(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str],
-           partition_by: Sequence[str], schema: StructType, spread: int = 1) -> None:
+           partition_by: Sequence[str], schema: StructType, order_by: str | None = None) -> None:
     """Replace the rows of ``batch``'s keys in the table at ``path`` and add new ones.
 
-    Only the partitions holding a batch row, or an old row of a batch key, are
-    read and rewritten. ``batch`` must hold one row per key.
+    ``batch`` must hold one row per key. With ``order_by`` the row with the greatest
+    value stays, so loading an old file again brings no old values back; without it
+    the batch's row does. Only the partitions holding a batch row, or an old row of a
+    batch key, are read and rewritten.
     """
+    finish_replacement(spark, path, partition_by, schema)
     batch = batch.select(*schema.fieldNames())
     if not table_exists(spark, path):
-        write_table(batch, path, partition_by, spread)
+        write_table(batch, path, partition_by)
         return
-    checkpoint_dir(spark)
     existing = read_table(spark, path, schema)
-    keys = batch.select(*key).distinct()
+    keys = batch.select(*key)
     touched = (
         batch.select(*partition_by)
         .unionByName(existing.join(keys, list(key), "left_semi").select(*partition_by))
         .distinct()
     )
-    kept = existing.join(touched, list(partition_by), "left_semi").join(keys, list(key), "left_anti")
-    merged = kept.unionByName(batch).checkpoint(eager=True)
-    write_table(merged, path, partition_by, spread)
+    affected = existing.join(touched, list(partition_by), "left_semi")
+    if order_by:
+        merged = latest_per_key(affected.unionByName(batch), key, order_by)
+    else:
+        merged = affected.join(keys, list(key), "left_anti").unionByName(batch)
+    _replace(spark, merged, touched, path, partition_by, schema)
 
 
 def merge_distinct(spark: SparkSession, batch: DataFrame, path: str,
-                   partition_by: Sequence[str], schema: StructType, spread: int = 1) -> None:
+                   partition_by: Sequence[str], schema: StructType) -> None:
     """Add ``batch`` to the table at ``path`` keeping each fully equal row once."""
+    finish_replacement(spark, path, partition_by, schema)
     batch = batch.select(*schema.fieldNames()).distinct()
     if not table_exists(spark, path):
-        write_table(batch, path, partition_by, spread)
+        write_table(batch, path, partition_by)
         return
-    checkpoint_dir(spark)
-    existing = read_table(spark, path, schema).join(
-        batch.select(*partition_by).distinct(), list(partition_by), "left_semi"
-    )
-    merged = existing.unionByName(batch).distinct().checkpoint(eager=True)
-    write_table(merged, path, partition_by, spread)
+    touched = batch.select(*partition_by).distinct()
+    existing = read_table(spark, path, schema).join(touched, list(partition_by), "left_semi")
+    _replace(spark, existing.unionByName(batch).distinct(), touched, path, partition_by, schema)
 
 
 def rows_per_week(spark: SparkSession, report: str, path: str, schema: StructType) -> DataFrame:

@@ -20,8 +20,6 @@ from kitmetrics.sources.schemas import BOX_RECIPES, COST_UPLOADS, FORECAST_LINES
 # A business week label: four digits, '-W', two digits.
 WEEK_PATTERN = r"^[0-9]{4}-W[0-9]{2}$"
 VALID_RECIPE_SIZES = (2, 3, 4)
-# Large fact tables: split each partition value over this many writer tasks.
-FACT_SPREAD = 8
 
 
 def _all_present(columns: Sequence[str]) -> Column:
@@ -38,7 +36,9 @@ def _week_ok() -> Column:
 def split_valid(raw: DataFrame, valid: Column, quarantine_path: str) -> DataFrame:
     """Write rows failing ``valid`` to the quarantine table; return the valid rows."""
     ok = F.coalesce(valid, F.lit(False))
-    tagged = raw.withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+    place = F.input_file_name()
+    name = F.concat_ws("-", F.element_at(F.split(place, "/"), -1), F.hex(F.xxhash64(place)))
+    tagged = raw.withColumn("source_file", name)
     write_table(tagged.where(~ok), quarantine_path, ["source_file"])
     return raw.where(ok)
 
@@ -60,7 +60,7 @@ def ingest_forecast_lines(spark: SparkSession, source: str, table: str, quaranti
     """
     raw = spark.read.schema(FORECAST_LINES).parquet(source)
     valid = split_valid(raw, forecast_line_is_valid(), quarantine)
-    merge_distinct(spark, valid, table, ["version", "week"], FORECAST_LINES, spread=FACT_SPREAD)
+    merge_distinct(spark, valid, table, ["version", "week"], FORECAST_LINES)
     return read_table(spark, table, FORECAST_LINES)
 
 
@@ -71,15 +71,14 @@ def ingest_order_recipes(spark: SparkSession, source: str, table: str, quarantin
     """Upsert order-recipe lines into ``table`` by recipe line id (partitioned by week).
 
     Lines missing their id, box id, week or entity are quarantined. A load
-    holding a line more than once keeps its latest load; a line already in
-    the table is replaced.
+    holding a line more than once keeps its latest load, and so does the table.
     """
     raw = spark.read.schema(BOX_RECIPES).parquet(source)
     valid = split_valid(
         raw, _all_present(["recipe_line_id", "order_line_items_id", "week", "entity"]), quarantine
     )
     batch = latest_per_key(valid, ["recipe_line_id"], "loaded_at")
-    upsert(spark, batch, table, ["recipe_line_id"], ["week"], BOX_RECIPES, spread=FACT_SPREAD)
+    upsert(spark, batch, table, ["recipe_line_id"], ["week"], BOX_RECIPES, "loaded_at")
     return read_table(spark, table, BOX_RECIPES)
 
 
@@ -97,5 +96,5 @@ def ingest_cost_uploads(spark: SparkSession, source: str, table: str, quarantine
         quarantine,
     )
     batch = latest_per_key(valid, ["posting_id"], "uploaded_at")
-    upsert(spark, batch, table, ["posting_id"], ["week"], COST_UPLOADS)
+    upsert(spark, batch, table, ["posting_id"], ["week"], COST_UPLOADS, "uploaded_at")
     return read_table(spark, table, COST_UPLOADS)

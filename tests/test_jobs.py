@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
-from conftest import rows_of
+from conftest import frame, rows_of
 
+from kitmetrics import sinks
 from kitmetrics.jobs import refresh, review
 from kitmetrics.plans import allocation, boxcount, margin
 from kitmetrics.sources import ingest
@@ -111,3 +113,58 @@ def test_refresh_lists_touched_weeks_and_rewrites_only_them(spark, base, tmp_pat
     written = spark.read.parquet(str(tmp_path / "box_count_review" / "box_count_reconciliation"))
     weeks = {r.week for r in rows}
     assert {r.week for r in written.select("week").distinct().collect()} <= weeks
+
+
+def _posting(i, week, value, day):
+    return dict(posting_id=i, week=week, entity="AU", slot=1, dc="Sydney", persons=2,
+                cost_type="Direct", cost_center="Ingredients", cost_value=value,
+                uploaded_at=datetime(2025, 9, day))
+
+
+def _load_postings(spark, folder, name, rows):
+    path = f"{folder}/{name}.parquet"
+    frame(spark, "cost_uploads", rows).write.parquet(path)
+    out = ingest.ingest_cost_uploads(spark, path, f"{folder}/table", f"{folder}/quarantine")
+    return rows_of(out, "posting_id", "week", "cost_value")
+
+
+def test_later_loads_keep_earlier_rows(spark, tmp_path):
+    first = [_posting(1, "2025-W20", 5, 1), _posting(2, "2025-W21", 6, 1)]
+    _load_postings(spark, tmp_path, "a", first)
+    got = _load_postings(spark, tmp_path, "b", [_posting(3, "2025-W20", 7, 2)])
+    assert [x[0] for x in got] == [1, 2, 3]
+    # Posting 2 moves to another week and leaves its old one empty.
+    got = _load_postings(spark, tmp_path, "c", [_posting(2, "2025-W22", 8, 3)])
+    assert [(i, w) for i, w, _ in got] == [(1, "2025-W20"), (2, "2025-W22"), (3, "2025-W20")]
+    # An old file again brings nothing old back.
+    assert _load_postings(spark, tmp_path, "d", first) == got
+
+
+def test_a_stopped_replacement_is_finished_by_the_next_load(spark, tmp_path, monkeypatch):
+    _load_postings(spark, tmp_path, "a", [_posting(1, "2025-W20", 5, 1)])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sinks, "finish_replacement", lambda *args: None)
+        _load_postings(spark, tmp_path, "b", [_posting(2, "2025-W20", 6, 2)])
+    got = _load_postings(spark, tmp_path, "c", [_posting(3, "2025-W21", 7, 3)])
+    assert [x[0] for x in got] == [1, 2, 3]
+
+
+def test_stream_with_one_file_a_batch_keeps_all_totals(spark, tmp_path):
+    folder = tmp_path / "in"
+    for i in (1, 2, 3):
+        rows = [_posting(i, "2025-W20", i, i), _posting(10 + i, f"2025-W3{i}", i, i)]
+        frame(spark, "cost_uploads", rows).coalesce(1).write.mode("append").parquet(str(folder))
+    out = totals.cost_uploads_stream(spark, str(folder), str(tmp_path / "t"), str(tmp_path / "c"),
+                                     files_per_batch=1)
+    assert rows_of(out, "week", "postings", "cost_value") == [
+        ("2025-W20", 3, 6.0), ("2025-W31", 1, 1.0), ("2025-W32", 1, 2.0), ("2025-W33", 1, 3.0)]
+
+
+def test_a_report_drops_weeks_that_no_longer_have_rows(spark, base, tmp_path):
+    counts = load(spark, base, "box_counts")
+    kept = [row[0] for row in counts.select("week").distinct().orderBy("week").limit(3).collect()]
+    for name, rows in (("all", counts), ("few", counts.where(counts.week.isin(kept)))):
+        rows.write.parquet(str(tmp_path / name / "box_counts.parquet"))
+        done = review.box_count_review_job(spark, str(tmp_path / name), str(tmp_path / "out"))
+        weeks = {row["week"] for row in done.collect()}
+    assert weeks == set(kept)
