@@ -26,6 +26,8 @@ from kitmetrics.llm.text import LOWER, byte_ends, ranges, recoded, text_steps, w
 WINDOW, STRIDE = 32, 16
 WORD_SIZE, PAIR_SIZE, HIDDEN = 8, 8, 8
 PAIRS = 4096
+#: Fewest steps of either part of the training.
+MIN_EARLY, MIN_LATE = 60, 3
 #: Everything but letters and what isn't ASCII separates words.
 WORDS = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in LOWER)
 
@@ -175,8 +177,8 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 120, size: int = 384,
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in weights]
     random, labels = np.random.default_rng(1), toxic.astype(np.float32)
     chosen = np.arange(len(batch.owner))
-    early = min(steps, 4 * len(chosen) // size + 1)
-    total = early + min(steps, 8 * len(texts) // size + 1)
+    early = min(steps, 4 * len(chosen) // size + MIN_EARLY)
+    total = early + min(steps, 8 * len(texts) // size + MIN_LATE)
     for step in range(1, total + 1 if len(chosen) and len(batch.word) else 0):
         net = Network(*weights)
         if step == early:
