@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from kitmetrics.llm.text import LOWER, recoded, sums, text_steps, words
 from kitmetrics.session import checkpoint_dir
 
-#: Frequent words whose counts go to every task; counts of the others are joined.
-COMMON_WORDS = 100_000
+#: A word that makes up this share of all words is common: its count goes to every task, the
+#: others' are joined. So there are at most a million common words, however large the corpus.
+COMMON_SHARE = 1e-6
 #: Words with a symbol of their own. Then follow the end of a text and one symbol per last byte.
 SYMBOL_WORDS = 4096
 END = SYMBOL_WORDS
@@ -113,8 +114,11 @@ def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def train(encoded: DataFrame, rounds: int = 2, sample_rounds: int = 15) -> Model:
     """Baum-Welch over all ``symbols`` of ``encoded``, started on a sample of its texts."""
-    sample = encoded.select("doc_id", "symbols").orderBy(F.xxhash64("doc_id"), "doc_id").limit(
-        SAMPLE_TEXTS).toArrow().combine_chunks().to_batches()
+    # About twice the sample is sorted, not every text.
+    part = 2 * SAMPLE_TEXTS / max(1, encoded.count())
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    sample = encoded.where(drawn <= part * (1 << 40)).select("doc_id", "symbols").orderBy(
+        drawn, "doc_id").limit(SAMPLE_TEXTS).toArrow().combine_chunks().to_batches()
     random = np.random.default_rng(0)
     symbols, bounds = _sequences(sample[0]) if sample else (np.zeros(0, np.uint16), np.zeros(1, int))
     frequency = np.bincount(symbols, minlength=SYMBOLS)[:, None] + 0.1
@@ -171,7 +175,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text",
                        F.coalesce(training, F.lit(False)).alias("training"))
     counts = word_counts(docs, F.col("training")).checkpoint()
-    common = counts.orderBy(F.desc("uses"), "word").limit(COMMON_WORDS).toArrow().combine_chunks()
+    uses = counts.agg(F.coalesce(F.sum("uses"), F.lit(0))).first()[0]
+    common = counts.where(F.col("uses") >= COMMON_SHARE * uses).toArrow().sort_by(
+        [("uses", "descending"), ("word", "ascending")]).combine_chunks()
     texts = docs.where("training").count()
     known = counts.where("count > 0")
     size = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
