@@ -119,13 +119,14 @@ def incremental_revenue(
 
     Per entity, week, type, slot and box size: sum of non-core revenue over
     sum of box sizes (NULL when that is 0), for lines with positive non-core
-    revenue in the week range (inclusive, as text).
+    revenue in the week range (inclusive, as text). Copies of a line are equal, so
+    the filter comes before they are dropped and reaches the scan.
     """
-    rows = _lines(box_recipes, unique).where(
+    rows = _lines(box_recipes.where(
         F.col("product_type").isin(*types)
         & F.col("week").between(week_from, week_to)
         & (F.col(NON_CORE) > 0)
-    )
+    ), unique)
     keys = ["entity", "week", "product_type", "slot", "box_size"]
     return (
         rows.groupBy(*keys)

@@ -226,6 +226,10 @@ def test_allocation_keeps_aliased_postings_unmatched(spark):
     assert margins == [(1, 10.0, 0.8), (2, 30.0, 0.7)]
     balance = allocation.allocation_balance_check(cu, br, ob).first()
     assert (balance.posted, balance.allocated, balance.difference) == (40.0, 40.0, 0.0)
+    wrong = allocation.box_direct_cost(cu, br, ob).withColumn("box_cost", F.col("box_cost") * 2)
+    balance = allocation.allocation_balance_from(
+        allocation.eligible_postings(cu), allocation.kits_shipped(br, ob), ob, wrong).first()
+    assert (balance.posted, balance.allocated, balance.difference) == (40.0, 80.0, 40.0)
     unallocated = rows_of(allocation.unallocated_postings(cu, br, ob), "dc", "postings", "cost_value")
     assert unallocated == [("TFB WA", 1, 60.0)]
 
