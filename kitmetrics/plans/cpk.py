@@ -416,9 +416,16 @@ def tag_sku_variance_group(forecast_lines: DataFrame, slot_tags: DataFrame) -> D
 
 def sku_variance_totals(forecast_lines: DataFrame) -> DataFrame:
     """Slot totals of the v2/v3 SKU comparison with percentage changes (0 when v2 is 0)."""
-    rows = _slot_skus_exact(forecast_lines).where(
-        F.col("version").isin(BASE_VERSION, OTHER_VERSION)
-    )
+    return _variance_totals(_slot_skus_exact(forecast_lines), "slot")
+
+
+def tag_sku_variance_totals(forecast_lines: DataFrame, slot_tags: DataFrame) -> DataFrame:
+    """As ``sku_variance_totals`` per primary tag, over all slots that the tag map gives it."""
+    return _variance_totals(_tag_skus_exact(forecast_lines, slot_tags), "primary_tag")
+
+
+def _variance_totals(skus: DataFrame, key: str) -> DataFrame:
+    rows = skus.where(F.col("version").isin(BASE_VERSION, OTHER_VERSION))
     aggs = []
     for v in (BASE_VERSION, OTHER_VERSION):
         is_v = F.col("version") == v
@@ -426,7 +433,7 @@ def sku_variance_totals(forecast_lines: DataFrame) -> DataFrame:
             F.coalesce(F.sum(F.when(is_v, F.col("quantity"))), F.lit(0)).alias(f"_q_{v}"),
             F.coalesce(F.sum(F.when(is_v, F.col("cost"))), F.lit(0)).alias(f"_c_{v}"),
         ]
-    wide = rows.groupBy("week", "entity", "slot").agg(*aggs)
+    wide = rows.groupBy("week", "entity", key).agg(*aggs)
     b, o = BASE_VERSION, OTHER_VERSION
     cols = {}
     for v in (b, o):
@@ -437,7 +444,7 @@ def sku_variance_totals(forecast_lines: DataFrame) -> DataFrame:
     def pct(new, base):
         return F.when(base == 0, F.lit(0.0)).otherwise(100.0 * (new - base) / base)
 
-    out = [F.col("week"), F.col("entity"), F.col("slot")]
+    out = [F.col("week"), F.col("entity"), F.col(key)]
     for m in ("quantity", "unit_cost", "cost"):
         out += [cols[f"{m}_{b}"].alias(f"{m}_{b}"), cols[f"{m}_{o}"].alias(f"{m}_{o}"),
                 pct(cols[f"{m}_{o}"], cols[f"{m}_{b}"]).alias(f"{m}_change_pct")]

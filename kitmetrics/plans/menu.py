@@ -66,15 +66,22 @@ def sales_cogs_by_tag(slot_sales: DataFrame) -> DataFrame:
 
 
 def sales_cogs_kpis(slot_sales: DataFrame) -> DataFrame:
-    """Menu totals per version, week and entity over the rows the slot view keeps.
+    """Menu totals per version, week and entity over the rows the slot view keeps."""
+    return _kpis(slot_sales.dropna(subset=["title", "recipe_family", "primary_tag"]))
 
-    The totals of the per-slot sums equal the sums over the kept rows, so they
-    are aggregated from those rows in one pass.
-    """
-    rows = slot_sales.where(
-        F.col("title").isNotNull() & F.col("recipe_family").isNotNull()
-        & F.col("primary_tag").isNotNull()
-    )
+
+def sales_cogs_kpis_by_family(slot_sales: DataFrame) -> DataFrame:
+    """As ``sales_cogs_kpis`` over the family view, which keeps rows that have a family."""
+    return _kpis(slot_sales.dropna(subset=["recipe_family"]))
+
+
+def sales_cogs_kpis_by_tag(slot_sales: DataFrame) -> DataFrame:
+    """As ``sales_cogs_kpis`` over the tag view, which keeps rows that have a primary tag."""
+    return _kpis(slot_sales.dropna(subset=["primary_tag"]))
+
+
+def _kpis(rows: DataFrame) -> DataFrame:
+    # The totals of a view's sums equal the sums over its rows, so one pass is enough.
     agg = rows.groupBy(*SCOPE).agg(
         sum0("box_count").cast("long").alias("boxes"),
         (sum0("core_sales") + sum0("non_core_sales")).cast("double").alias("sales"),

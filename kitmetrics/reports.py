@@ -161,6 +161,10 @@ def tag_sku_variance_group(spark: SparkSession, base: str) -> DataFrame:
     return cpk.tag_sku_variance_group(*_t(spark, base, "forecast_lines", "slot_tags"))
 
 
+def tag_sku_variance_totals(spark: SparkSession, base: str) -> DataFrame:
+    return cpk.tag_sku_variance_totals(*_t(spark, base, "forecast_lines", "slot_tags"))
+
+
 def sku_variance_totals(spark: SparkSession, base: str) -> DataFrame:
     return cpk.sku_variance_totals(*_t(spark, base, "forecast_lines"))
 
@@ -313,6 +317,14 @@ def sales_cogs_by_tag(spark: SparkSession, base: str) -> DataFrame:
     return menu.sales_cogs_by_tag(*_t(spark, base, "slot_sales"))
 
 
+def sales_cogs_kpis_by_family(spark: SparkSession, base: str) -> DataFrame:
+    return menu.sales_cogs_kpis_by_family(*_t(spark, base, "slot_sales"))
+
+
+def sales_cogs_kpis_by_tag(spark: SparkSession, base: str) -> DataFrame:
+    return menu.sales_cogs_kpis_by_tag(*_t(spark, base, "slot_sales"))
+
+
 def sales_cogs_kpis(spark: SparkSession, base: str) -> DataFrame:
     return menu.sales_cogs_kpis(*_t(spark, base, "slot_sales"))
 
@@ -351,6 +363,10 @@ def week_list(spark: SparkSession, base: str) -> DataFrame:
     return lookups.week_list(*_t(spark, base, "week_calendar"))
 
 
+def active_inventory_items(spark: SparkSession, base: str) -> DataFrame:
+    return lookups.active_inventory_items(*_t(spark, base, "inventory_items"))
+
+
 # Ingestion, review jobs, refresh and streams: these write tables under the
 # session's output folder (see ``kitmetrics.session.output_dir``), one folder
 # per input folder so that runs over different inputs never mix.

@@ -111,6 +111,10 @@ WEEK_CALENDAR = _schema(
     ("day", DateType()), ("week", S), ("year", I), ("month", I),
 )
 
+INVENTORY_ITEMS = _schema(
+    ("item_id", L), ("item_code", S), ("status_id", I), ("line_del", I),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "forecast_lines": FORECAST_LINES,
     "slot_tags": SLOT_TAGS,
@@ -124,4 +128,5 @@ SCHEMAS: dict[str, StructType] = {
     "budget_recipes": BUDGET_RECIPES,
     "budget_kits": BUDGET_KITS,
     "week_calendar": WEEK_CALENDAR,
+    "inventory_items": INVENTORY_ITEMS,
 }

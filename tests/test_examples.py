@@ -7,7 +7,17 @@ from conftest import frame, rows_of
 from pyspark.sql import functions as F
 
 from kitmetrics.functions.exprs import compact_money
-from kitmetrics.plans import allocation, boxcount, budget, cpk, forecast, margin, menu, production
+from kitmetrics.plans import (
+    allocation,
+    boxcount,
+    budget,
+    cpk,
+    forecast,
+    lookups,
+    margin,
+    menu,
+    production,
+)
 
 
 def _line(i, type_, gross, net, cost, serves, kits, boxes, **kw):
@@ -314,3 +324,37 @@ def test_share_columns_stay_within_one_group(spark):
     assert rows_of(mix, "slot", "size_label", "mix") == [(1, "2P", 0.75), (1, "4P", 0.25),
                                                         (2, "2P", None)]
     assert mix.where(F.col("slot") == 1).agg(F.sum("mix")).first()[0] == 1.0
+
+
+def test_menu_totals_of_each_view(spark):
+    def row(family, tag, title, boxes, sales, cogs):
+        return dict(version="v2", week="2025-W20", entity="AU", recipe_family=family, primary_tag=tag,
+                    title=title, box_count=boxes, core_sales=sales, cogs=cogs)
+
+    sales = frame(spark, "slot_sales", [
+        row("a", "t", "x", 2, 10, 5), row("a", None, "x", 1, 10, 1), row(None, "t", None, 0, 5, 5)])
+    values = [tuple(view(sales).first())[3:] for view in (
+        menu.sales_cogs_kpis, menu.sales_cogs_kpis_by_family, menu.sales_cogs_kpis_by_tag)]
+    assert values == [(2, 10.0, 5.0, 0.5, 5.0), (3, 20.0, 6.0, 0.3, 20 / 3), (2, 15.0, 10.0, 10 / 15, 7.5)]
+
+
+def test_tag_totals_of_the_version_comparison(spark):
+    def line(version, slot, quantity, cost):
+        return dict(version=version, week="2025-W20", entity="AU", slot=slot, sku_code="ABC-1",
+                    sku_name="x", recipe_size=2, forecast_sku_quantity=quantity,
+                    forecast_total_cost=cost)
+
+    lines = frame(spark, "forecast_lines", [line("v2", 1, 10, 20), line("v2", 2, 10, 20),
+                                            line("v3", 1, 10, 30), line("v3", 3, 99, 99)])
+    tags = frame(spark, "slot_tags", [dict(entity="AU", week="2025-W20", slot=s, primary_tag=t)
+                                      for s, t in ((1, "t"), (2, "t"), (3, "u"))])
+    found = {r["primary_tag"]: r for r in cpk.tag_sku_variance_totals(lines, tags).collect()}
+    assert tuple(found["t"])[3:] == (20.0, 10.0, -50.0, 2.0, 3.0, 50.0, 40.0, 30.0, -25.0)
+    assert found["u"]["cost_change_pct"] == 0.0
+
+
+def test_active_items_are_neither_deleted_nor_without_status(spark):
+    items = frame(spark, "inventory_items", [
+        dict(item_id=i, item_code=c, status_id=s, line_del=d)
+        for i, c, s, d in ((1, "a", 10, 0), (2, "b", 20, 0), (3, "c", 10, 1), (4, None, 10, 0), (5, "e", None, 0))])
+    assert rows_of(lookups.active_inventory_items(items)) == [(1, "a"), (4, None)]
