@@ -120,3 +120,21 @@ def compact_money(v: str | Column) -> Column:
 def _plain_fixed(v: Column, places: int) -> Column:
     """Fixed-point text without thousands separators, half-even rounding."""
     return F.regexp_replace(F.format_number(F.bround(v, places), places), ",", "")
+
+
+def money_label(v: str | Column, places: int = 0) -> Column:
+    """``$12,345`` or ``$-1,234.50``; rounded to nearest, ties to even."""
+    return F.concat(F.lit("$"), F.format_number(as_double(v), places))
+
+
+def signed_label(v: str | Column) -> Column:
+    """Whole number with its sign: ``+56``, ``-12,345``, ``+0``."""
+    v = col_(v)
+    return F.concat(F.when(v < 0, F.lit("")).otherwise(F.lit("+")), F.format_number(v, 0))
+
+
+def signed_percent_label(v: str | Column) -> Column:
+    """One decimal with its sign and no thousands separator: ``+1234.5%``, ``-0.0%``; zero is ``+0.0%``."""
+    v = as_double(v)
+    digits = F.regexp_replace(F.format_number(F.abs(v), 1), ",", "")
+    return F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("+")), digits, F.lit("%"))

@@ -1,16 +1,18 @@
 """Incremental refresh: rebuild only the weeks and entities touched by late rows.
 
 Rows loaded after the last refresh mark their (week, entity) as touched. The
-review reports are recomputed, restricted to the touched weeks and entities
-(a semi join with the touched keys, which Catalyst turns into a filter on the
-scans where the report groups by week and entity), and written over exactly
-those partitions. The new refresh time, the latest load time seen, is stored
+review reports and the cost allocation are recomputed for them and written over
+exactly those partitions. The touched weeks and entities, a list bounded by the
+calendar, filter the reports as literal values, which Catalyst moves to the scans
+wherever a report groups by them; reports that look across weeks still read what
+they need. The new refresh time, the latest load time seen, is stored
 only after every report is written, so a failed refresh is simply rerun.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +57,10 @@ def touched_weeks(tables: dict[str, DataFrame], since: datetime = DEFAULT_LAST_R
     )
 
 
-def _restrict(df: DataFrame, touched: DataFrame) -> DataFrame:
-    keys = [c for c in ("week", "entity") if c in df.columns]
-    if not keys:
-        return df
+def _restrict(df: DataFrame, touched: DataFrame, values: dict[str, list[str]]) -> DataFrame:
+    keys = [c for c in values if c in df.columns]
+    for key in keys:
+        df = df.where(F.col(key).isin(*values[key]))
     return df.join(F.broadcast(touched.select(*keys).distinct()), keys, "left_semi")
 
 
@@ -79,9 +81,11 @@ def refresh_reports(spark: SparkSession, base: str, out_dir: str | None = None,
     touched = touched_weeks(tables, since)
     write_table(touched, f"{out}/_refresh_touched", [])
     touched = read_table(spark, f"{out}/_refresh_touched", touched.schema)
+    keys = touched.select("week", "entity").distinct().collect()
+    values = {key: sorted({row[key] for row in keys if row[key] is not None}) for key in ("week", "entity")}
     families = {
         "forecast_review": review.forecast_review_reports,
-        "order_margin_review": review.order_margin_reports,
+        "order_margin_review": partial(review.order_margin_reports, weeks=values["week"]),
         "box_count_review": review.box_count_reports,
         "menu_cogs_review": review.menu_cogs_reports,
     }
@@ -89,7 +93,8 @@ def refresh_reports(spark: SparkSession, base: str, out_dir: str | None = None,
     for folder, build in families.items():
         for name, df in build(spark, base).items():
             if "week" in df.columns:
-                writes.append(lambda d=df, p=f"{out}/{folder}/{name}": write_table(_restrict(d, touched), p))
+                writes.append(lambda d=df, p=f"{out}/{folder}/{name}": write_table(_restrict(d, touched, values), p))
+    writes.append(lambda: review.cost_allocation_job(spark, base, out, values["week"]))
     review.run_concurrently(writes)
     latest = max(
         (df.agg(F.max(F.unix_micros(col))).first()[0] or 0) for df, col in

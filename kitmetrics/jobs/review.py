@@ -12,7 +12,7 @@ hiding an entity without errors in any week) stay exact.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -86,14 +86,18 @@ def forecast_cost_review_job(spark: SparkSession, base: str, out_dir: str | None
                          output_dir(spark, out_dir) + "/forecast_review", week_from, week_to)
 
 
-def order_margin_reports(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """Order margin KPIs, margin by type and tag, and incremental revenue.
+def order_margin_reports(spark: SparkSession, base: str,
+                         weeks: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """Order margin KPIs, margin by type and tag, and incremental revenue (of ``weeks`` only).
 
     Recipe lines are deduplicated once and checkpointed, and every report
     reads that clean copy.
     """
     checkpoint_dir(spark)
-    lines = margin.unique_lines(load(spark, base, "box_recipes")).checkpoint(eager=True)
+    lines = load(spark, base, "box_recipes")
+    if weeks is not None:
+        lines = lines.where(F.col("week").isin(*weeks))
+    lines = margin.unique_lines(lines).checkpoint(eager=True)
     return {
         "margin_kpis": margin.margin_kpis(lines, unique=True),
         "margin_by_type": margin.margin_by_type(lines, unique=True),
@@ -159,25 +163,28 @@ def budget_composition_job(spark: SparkSession, base: str, out_dir: str | None =
     return write_reports(spark, built, output_dir(spark, out_dir) + "/budget")
 
 
-def cost_allocation_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def cost_allocation_job(spark: SparkSession, base: str, out_dir: str | None = None,
+                        weeks: Sequence[str] | None = None) -> DataFrame:
     """Allocate direct ingredient postings to shipped kits and boxes; margin per order line.
 
     Each stage is written as a table and the next stage reads the written
-    table, so a stop and rerun recomputes at most one stage and lineage stays
-    short.
+    table, so the large join of lines to boxes runs once and lineage stays short.
+    Stages of a week depend on that week's rows only: with ``weeks``, just these are
+    read and replaced.
     """
     out = output_dir(spark, out_dir) + "/cost_allocation"
-    br, ob, cu = (load(spark, base, n) for n in ("box_recipes", "order_boxes", "cost_uploads"))
-    lines = allocation.shipped_kit_lines(br, ob)
-    kits = allocation.kits_shipped_from_lines(lines)
-    write_table(kits, f"{out}/kits_shipped", whole=True)
-    kits = read_table(spark, f"{out}/kits_shipped", kits.schema)
-    unit = allocation.kit_unit_cost_from(allocation.eligible_postings(cu), kits)
-    write_table(unit, f"{out}/kit_unit_cost", whole=True)
-    unit = read_table(spark, f"{out}/kit_unit_cost", unit.schema)
-    boxes = allocation.box_direct_cost_from(lines, unit)
-    write_table(boxes, f"{out}/box_direct_cost", [])
-    boxes = read_table(spark, f"{out}/box_direct_cost", boxes.schema)
-    margins = allocation.order_line_margin_from(ob, boxes)
-    write_table(margins, f"{out}/order_line_margin", whole=True)
-    return read_table(spark, f"{out}/order_line_margin", margins.schema)
+
+    def chosen(df: DataFrame) -> DataFrame:
+        return df if weeks is None else df.where(F.col("week").isin(*weeks))
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{out}/{name}", whole=weeks is None)
+        return chosen(read_table(spark, f"{out}/{name}", df.schema))
+
+    br, ob, cu = (chosen(load(spark, base, n)) for n in ("box_recipes", "order_boxes", "cost_uploads"))
+    lines = stored(allocation.shipped_kit_lines(br, ob), "shipped_kit_lines")
+    kits = stored(allocation.kits_shipped_from_lines(lines), "kits_shipped")
+    unit = stored(allocation.kit_unit_cost_from(allocation.eligible_postings(cu), kits), "kit_unit_cost")
+    costs = allocation.box_direct_cost_from(lines, unit, F.min("week").alias("week"))
+    boxes = stored(costs, "box_direct_cost").drop("week")
+    return stored(allocation.order_line_margin_from(ob, boxes), "order_line_margin")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitmetrics.functions.exprs import COUNT_SOURCES, MAIN_ENTITIES, domain_position, gap
+from kitmetrics.functions.exprs import COUNT_SOURCES, MAIN_ENTITIES, domain_position, gap, signed_label
 
 BOX_COUNT_COLUMNS = [
     "source", "week", "entity", "recipe_family", "box_plan", "number_of_recipes", "box_size",
@@ -101,6 +101,16 @@ def box_count_moving_average(box_counts: DataFrame, weeks: int = 4) -> DataFrame
     return weekly.withColumn("avg_4w", F.avg("boxes").over(w))
 
 
+def box_count_labels(box_counts: DataFrame) -> DataFrame:
+    """Box counts as text; systems other than the baseline with their signed difference from it."""
+    counts = box_count_reconciliation(box_counts)
+    base = BASELINE.lower()
+    return counts.select(
+        "week", "entity", F.format_number(base, 0).alias(base),
+        *[F.concat(F.format_number(s, 0), F.lit(" ("), signed_label(f"{s}_minus_{base}"), F.lit(")")).alias(s)
+          for s in (x.lower() for x in COUNT_SOURCES[1:])])
+
+
 BOX_COUNT_RECONCILIATION_SQL = """
 select week, entity,
   case entity when 'AU' then 1 when 'AO' then 2 when 'NZ' then 3 end::int as sort_no,

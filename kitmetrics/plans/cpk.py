@@ -23,7 +23,9 @@ from kitmetrics.functions.exprs import (
     as_double,
     div0,
     div_or_null,
+    money_label,
     relative_change,
+    signed_percent_label,
     size_label,
 )
 from kitmetrics.operators.shaping import select_values, share_of_group, version_size_matrix
@@ -503,6 +505,55 @@ def cost_per_kit_trend(forecast_lines: DataFrame) -> DataFrame:
     )
 
 
+def sku_variance_labels(forecast_lines: DataFrame) -> DataFrame:
+    """``sku_variance_totals`` as text: numbers, money and signed percentages."""
+    versions = (BASE_VERSION, OTHER_VERSION)
+    out = ["week", "entity", "slot"]
+    for measure, label in (("quantity", lambda c: F.format_number(c, 0)),
+                           ("unit_cost", lambda c: money_label(c, 2)), ("cost", money_label)):
+        out += [label(f"{measure}_{v}").alias(f"{measure}_{v}") for v in versions]
+        out.append(signed_percent_label(f"{measure}_change_pct").alias(f"{measure}_change"))
+    return sku_variance_totals(forecast_lines).select(*out)
+
+
+def _weighted(column: str) -> F.Column:
+    return F.col(column) * F.col("supplier_split")
+
+
+def supplier_weighted_lines(forecast_lines: DataFrame) -> DataFrame:
+    """Every forecast line with its own supplier-split weighted quantity and cost."""
+    return forecast_lines.select(
+        "version", "week", "entity", "slot", "dc", "recipe_size", "sku_code", "sku_name", "sku_category",
+        "supplier_code", "supplier_name", "supplier_split",
+        _weighted("forecast_sku_quantity").cast("double").alias("weighted_quantity"),
+        _weighted("forecast_total_cost").cast("double").alias("weighted_cost"))
+
+
+def supplier_cost_by_dc_size(forecast_lines: DataFrame) -> DataFrame:
+    """Supplier-split weighted quantity, cost and unit cost per SKU in a slot: by dc, by size, by both.
+
+    Lines are added up by dc and size once; the groupings share those sums.
+    """
+    keys = ["version", "week", "entity", "slot", "sku_name", "sku_category"]
+    sums = forecast_lines.where(
+        F.col("sku_name").isNotNull() & F.col("sku_category").isNotNull()
+    ).groupBy(*keys, "dc", "recipe_size").agg(
+        F.sum(_weighted("forecast_sku_quantity")).alias("_q"),
+        F.sum(_weighted("forecast_total_cost")).alias("_c"))
+    no_dc, no_size = F.lit(None).cast("string"), F.lit(None).cast("int")
+    groupings = F.array(*[
+        F.struct(F.lit(name).alias("grouping"), dc.alias("dc"), size.alias("recipe_size"))
+        for name, dc, size in (("dc", F.col("dc"), no_size), ("size", no_dc, F.col("recipe_size")),
+                               ("dc_size", F.col("dc"), F.col("recipe_size")))])
+    rows = sums.select(*keys, "_q", "_c", F.explode(groupings).alias("g")).select(
+        *keys, "_q", "_c", "g.*").where("grouping = 'size' or dc is not null")
+    return rows.groupBy("grouping", *keys[:4], "dc", "recipe_size", *keys[4:]).agg(
+        F.coalesce(F.sum("_q"), F.lit(0)).alias("_q"), F.coalesce(F.sum("_c"), F.lit(0)).alias("_c"),
+    ).select("grouping", *keys[:4], "dc", "recipe_size", *keys[4:],
+             as_double("_q").alias("weighted_quantity"), as_double("_c").alias("weighted_cost"),
+             div_or_null("_c", "_q").alias("unit_cost"))
+
+
 SLOT_KIT_COUNTS_SQL = """
 with d as (select version, week, entity, slot, recipe_size, dc, avg(forecast_kitcount) a
            from forecast_lines group by all)
@@ -552,3 +603,18 @@ select version, week, entity, slot, sku_name, sku_category, sku_code,
             / sum(forecast_sku_quantity * supplier_split)::double end as unit_cost
 from forecast_lines where sku_name is not null and sku_category is not null group by all
 """
+
+SUPPLIER_COST_BY_DC_SIZE_SQL = """
+select case when grouping(dc) = 1 then 'size' when grouping(recipe_size) = 1 then 'dc' else 'dc_size' end
+    as grouping,
+  version, week, entity, slot, dc, recipe_size, sku_name, sku_category,
+  coalesce(sum(forecast_sku_quantity * supplier_split), 0)::double as weighted_quantity,
+  coalesce(sum(forecast_total_cost * supplier_split), 0)::double as weighted_cost,
+  case when coalesce(sum(forecast_sku_quantity * supplier_split), 0) <> 0
+       then coalesce(sum(forecast_total_cost * supplier_split), 0)::double
+            / sum(forecast_sku_quantity * supplier_split)::double end as unit_cost
+from forecast_lines where sku_name is not null and sku_category is not null
+group by version, week, entity, slot, sku_name, sku_category,
+  grouping sets ((dc), (recipe_size), (dc, recipe_size))
+having grouping(dc) = 1 or dc is not null
+"""

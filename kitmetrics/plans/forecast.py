@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitmetrics.functions.exprs import (
+    BASE_VERSION,
     MAIN_ENTITIES,
+    OTHER_VERSION,
     compact_money,
     div_or_null,
     gap,
     round_half_even_long,
+    sum0_double,
     sum_double,
     truncate_long,
 )
@@ -226,6 +229,37 @@ def late_rows_by_week(forecast_lines: DataFrame, week_calendar: DataFrame) -> Da
     )
 
 
+def forecast_cost_bridge(forecast_lines: DataFrame) -> DataFrame:
+    """What changes a week's forecast cost from v2 to v3: SKUs added and removed, quantity, price.
+
+    ``other_effect`` holds SKUs in both versions of which one has no quantity.
+    """
+    lines = forecast_lines.where(
+        F.col("version").isin(BASE_VERSION, OTHER_VERSION)
+        & F.col("forecast_sku_quantity").isNotNull() & F.col("forecast_total_cost").isNotNull())
+    cells = []
+    for v in (BASE_VERSION, OTHER_VERSION):
+        of = F.col("version") == v
+        cells += [F.count_if(of).alias(f"n_{v}"),
+                  F.sum(F.when(of, F.col("forecast_sku_quantity"))).cast("double").alias(f"q_{v}"),
+                  sum0_double(F.when(of, F.col("forecast_total_cost"))).alias(f"c_{v}")]
+    skus = lines.groupBy("week", "entity", "sku_code").agg(*cells)
+    (n2, q2, c2), (n3, q3, c3) = ([F.col(f"{x}_{v}") for x in "nqc"] for v in (BASE_VERSION, OTHER_VERSION))
+    both = (n2 > 0) & (n3 > 0)
+    priced = both & (q2 != 0) & (q3 != 0)
+    old_price = div_or_null(c2, q2)
+    effects = {
+        "added": F.when(n2 == 0, c3),
+        "removed": F.when(n3 == 0, -c2),
+        "quantity_effect": F.when(priced, (q3 - q2) * old_price),
+        "price_effect": F.when(priced, c3 - q3 * old_price),
+        "other_effect": F.when(both & ~priced, c3 - c2),
+    }
+    return skus.groupBy("week", "entity").agg(
+        F.sum(c2).alias("cost_v2"), *[sum0_double(x).alias(name) for name, x in effects.items()],
+        F.sum(c3).alias("cost_v3"))
+
+
 FORECAST_COST_TOTALS_SQL = """
 select version, entity, week, sum(forecast_total_cost)::double as forecast_total_cost
 from forecast_lines group by all
@@ -314,3 +348,25 @@ select f.week, count(*)::bigint as row_count,
                      then 1 else 0 end) end::bigint as late_rows
 from forecast_lines f left join c using (week) group by f.week
 """
+
+FORECAST_COST_BRIDGE_SQL = """
+with s as (
+  select week, entity, sku_code,
+    count(*) filter (version = 'v2') as n2, count(*) filter (version = 'v3') as n3,
+    coalesce(sum(forecast_sku_quantity) filter (version = 'v2'), 0)::double as q2,
+    coalesce(sum(forecast_sku_quantity) filter (version = 'v3'), 0)::double as q3,
+    coalesce(sum(forecast_total_cost) filter (version = 'v2'), 0)::double as c2,
+    coalesce(sum(forecast_total_cost) filter (version = 'v3'), 0)::double as c3
+  from forecast_lines
+  where version in ('v2', 'v3') and forecast_sku_quantity is not null and forecast_total_cost is not null
+  group by all),
+k as (select *, case when n2 = 0 then 'added' when n3 = 0 then 'removed'
+                     when q2 <> 0 and q3 <> 0 then 'priced' else 'other' end as kind from s)
+select week, entity, sum(c2) as cost_v2,
+  coalesce(sum(c3) filter (kind = 'added'), 0) as added,
+  coalesce(-sum(c2) filter (kind = 'removed'), 0) as removed,
+  coalesce(sum((q3 - q2) * c2 / q2) filter (kind = 'priced'), 0) as quantity_effect,
+  coalesce(sum(q3 * (c3 / q3 - c2 / q2)) filter (kind = 'priced'), 0) as price_effect,
+  coalesce(sum(c3 - c2) filter (kind = 'other'), 0) as other_effect, sum(c3) as cost_v3
+from k group by all
+"""

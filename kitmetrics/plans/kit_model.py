@@ -3,10 +3,10 @@
 Rows are (week, entity, slot, kit size). The label is the packed kit count
 from orders (``production_kits`` summed over dcs, families and rules); the
 features are the supplied v2 and v3 forecast kits, the packed kits of the
-same slot and size in the entity's previous ordered week, the entity's total
-packed kits that week, and the entity and size as indicators. A linear
-regression (Spark ML, trained on the executors) is fit on every week but the
-last ``holdout_weeks`` and scored on all rows, so the held-out weeks show how
+same slot and size when it was last ordered, the entity's total packed kits in
+its previous ordered week, and the entity and size as indicators. A linear
+regression (Spark ML, trained on the executors) is fit on every ordered week but
+the last ``holdout_weeks`` and scored on all rows, so the held-out weeks show how
 well order history and forecasts predict the kits actually packed.
 """
 
@@ -33,13 +33,15 @@ def kit_features(forecast_lines: DataFrame, slot_orders: DataFrame) -> DataFrame
         F.sum(F.when(F.col("version") == OTHER_VERSION, F.col("kitcount"))).alias("forecast_v3"),
     )
     rows = ordered.join(forecasts, KEYS, "full_outer")
-    history = Window.partitionBy("entity", "slot", "recipe_size").orderBy("week")
+    history = Window.partitionBy("entity", "slot", "recipe_size").orderBy("week").rowsBetween(
+        Window.unboundedPreceding, -1)
     per_entity = Window.partitionBy("entity", "week")
-    rows = rows.withColumn("prev_ordered", F.lag("ordered_kits").over(history)).withColumn(
+    rows = rows.withColumn("prev_ordered", F.last("ordered_kits", True).over(history)).withColumn(
         "entity_week_kits", F.sum("ordered_kits").over(per_entity))
     prev_total = rows.select("entity", "week", "entity_week_kits").distinct().withColumn(
         "prev_entity_kits",
-        F.lag("entity_week_kits").over(Window.partitionBy("entity").orderBy("week")),
+        F.last("entity_week_kits", True).over(Window.partitionBy("entity").orderBy("week").rowsBetween(
+            Window.unboundedPreceding, -1)),
     ).drop("entity_week_kits")
     rows = rows.join(prev_total, ["entity", "week"], "left")
     filled = [F.coalesce(F.col(c), F.lit(0.0)).alias(f"f_{c}") for c in
@@ -57,13 +59,13 @@ def kit_forecast_model(forecast_lines: DataFrame, slot_orders: DataFrame,
     """Predicted against packed and forecast kits per week, entity, slot and size.
 
     ``split`` is 'train' for fitted weeks, 'holdout' for the last
-    ``holdout_weeks`` weeks (by text order) and 'unlabelled' for keys with a
+    ``holdout_weeks`` ordered weeks (by text order) and 'unlabelled' for keys with a
     forecast but no orders, which are scored only.
     """
     features = kit_features(forecast_lines, slot_orders)
-    weeks = features.select("week").distinct().withColumn(
+    weeks = features.where("ordered_kits is not null").select("week").distinct().withColumn(
         "_recent", F.dense_rank().over(Window.orderBy(F.desc("week"))))
-    data = features.join(weeks, "week")
+    data = features.join(weeks, "week", "left")
     split = (F.when(F.col("ordered_kits").isNull(), F.lit("unlabelled"))
              .when(F.col("_recent") <= holdout_weeks, F.lit("holdout"))
              .otherwise(F.lit("train")))

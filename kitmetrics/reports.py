@@ -13,10 +13,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitmetrics.jobs import refresh, review
+from kitmetrics.jobs import finance, refresh, review
 from kitmetrics.operators import components
 from kitmetrics.plans import (
     allocation,
+    baskets,
     boxcount,
     budget,
     cpk,
@@ -27,6 +28,7 @@ from kitmetrics.plans import (
     margin,
     menu,
     production,
+    purchasing,
 )
 from kitmetrics.session import output_dir
 from kitmetrics.sources import ingest
@@ -358,6 +360,43 @@ def budget_price_matrix(spark: SparkSession, base: str) -> DataFrame:
         *_t(spark, base, "budget_recipes", "budget_kits", "week_calendar"))
 
 
+# Customers, baskets, purchasing, and further views
+def customer_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    return customers.customer_retention_cohorts(*_t(spark, base, "order_boxes"))
+
+
+def menu_slot_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return baskets.menu_slot_pairs(*_t(spark, base, "box_recipes"))
+
+
+def forecast_cost_bridge(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.forecast_cost_bridge(*_t(spark, base, "forecast_lines"))
+
+
+def forecast_skus_without_item(spark: SparkSession, base: str) -> DataFrame:
+    return purchasing.forecast_skus_without_item(*_t(spark, base, "forecast_lines", "inventory_items"))
+
+
+def box_count_labels(spark: SparkSession, base: str) -> DataFrame:
+    return boxcount.box_count_labels(*_t(spark, base, "box_counts"))
+
+
+def sku_variance_labels(spark: SparkSession, base: str) -> DataFrame:
+    return cpk.sku_variance_labels(*_t(spark, base, "forecast_lines"))
+
+
+def supplier_weighted_lines(spark: SparkSession, base: str) -> DataFrame:
+    return cpk.supplier_weighted_lines(*_t(spark, base, "forecast_lines"))
+
+
+def supplier_cost_by_dc_size(spark: SparkSession, base: str) -> DataFrame:
+    return cpk.supplier_cost_by_dc_size(*_t(spark, base, "forecast_lines"))
+
+
+def budget_tag_matrices(spark: SparkSession, base: str) -> DataFrame:
+    return budget.budget_tag_matrices(*_t(spark, base, "budget_recipes", "budget_kits", "week_calendar"))
+
+
 # Lookups
 def week_list(spark: SparkSession, base: str) -> DataFrame:
     return lookups.week_list(*_t(spark, base, "week_calendar"))
@@ -417,6 +456,18 @@ def cost_allocation_job(spark: SparkSession, base: str) -> DataFrame:
     return review.cost_allocation_job(spark, base, _out(spark, base, "reports"))
 
 
+def missing_price_fill_job(spark: SparkSession, base: str) -> DataFrame:
+    return finance.missing_price_fill_job(spark, base, _out(spark, base, "reports"))
+
+
+def budget_matrix_job(spark: SparkSession, base: str) -> DataFrame:
+    return finance.budget_matrix_job(spark, base, _out(spark, base, "reports"))
+
+
+def budget_forecast_actual_job(spark: SparkSession, base: str) -> DataFrame:
+    return finance.budget_forecast_actual_job(spark, base, _out(spark, base, "reports"))
+
+
 def late_week_refresh(spark: SparkSession, base: str) -> DataFrame:
     return refresh.refresh_reports(spark, base, _out(spark, base, "reports"),
                                    since=refresh.DEFAULT_LAST_REFRESH)

@@ -6,7 +6,7 @@ import pytest
 from conftest import frame, rows_of
 from pyspark.sql import functions as F
 
-from kitmetrics.functions.exprs import compact_money
+from kitmetrics.functions.exprs import compact_money, money_label, signed_percent_label
 from kitmetrics.plans import (
     allocation,
     boxcount,
@@ -358,3 +358,52 @@ def test_active_items_are_neither_deleted_nor_without_status(spark):
         dict(item_id=i, item_code=c, status_id=s, line_del=d)
         for i, c, s, d in ((1, "a", 10, 0), (2, "b", 20, 0), (3, "c", 10, 1), (4, None, 10, 0), (5, "e", None, 0))])
     assert rows_of(lookups.active_inventory_items(items)) == [(1, "a"), (4, None)]
+
+
+def test_labels(spark):
+    values = spark.createDataFrame([(1234.5, 0.0), (-2500.0, -0.04), (0.0, 1234.46), (None, None)],
+                                   "a double, b double")
+    got = values.select(money_label("a"), money_label("a", 2), signed_percent_label("b")).collect()
+    assert [tuple(r) for r in got] == [
+        ("$1,234", "$1,234.50", "+0.0%"), ("$-2,500", "$-2,500.00", "-0.0%"),
+        ("$0", "$0.00", "+1234.5%"), (None, None, None)]
+
+
+def test_box_count_labels_show_signed_differences(spark):
+    rows = [dict(source=s, week="W1", entity=e, box_count=n) for s, e, n in
+            [("EDW", "AU", 12345), ("FACT", "AU", 12401), ("ANZ", "NZ", 7)]]
+    assert rows_of(boxcount.box_count_labels(frame(spark, "box_counts", rows))) == [
+        ("W1", "AU", "12,345", "12,401 (+56)", "0 (-12,345)"), ("W1", "NZ", "0", "0 (+0)", "7 (+7)")]
+
+
+def _budget(spark):
+    recipe = dict(version="B", week="W1", entity="AU", dc="Sydney", box_size=2, sku_code="PRO-1", sku_name="x")
+    recipes = [recipe | dict(primary_tag="T", sku_uptake=2, static_price=3, cpk=1),
+               recipe | dict(primary_tag=None, sku_uptake=1, static_price=5, cpk=4)]
+    kits = [dict(version="B", week="W1", entity="AU", city="Sydney", recipe_type="T", recipe_size=2, kits=10)]
+    days = [dict(week="W1", year=2025, month=m) for m in (3, 3, 4)]
+    return [frame(spark, n, r) for n, r in
+            (("budget_recipes", recipes), ("budget_kits", kits), ("week_calendar", days))]
+
+
+def test_budget_tag_matrices_and_levels(spark):
+    tables = _budget(spark)
+    tags = {r.measure: (r.m2025_03, r.m2025_04, r.m2025_05)
+            for r in budget.budget_tag_matrices(*tables).collect()}
+    assert tags == {"cost": (120, 60, 0), "uptake": (40, 20, 0), "cpk": (2, 1, 0)}
+    got = rows_of(budget.budget_levels(*tables).where("period_type = 'week'"),
+                  "level", "primary_tag", "sku_uptake", "total_cost", "price")
+    # The row without a tag meets no kits: no uptake, so no average price, and no row by tag.
+    assert got == [("category", None, 60, 180, 3), ("item", None, 60, 180, 3), ("tag", "T", 60, 180, 3)]
+
+
+def test_budget_against_forecast_and_actuals(spark):
+    recipes, kits, _ = _budget(spark)
+    line = dict(version="v3", week="W1", entity="AU", slot=1, recipe_size=2, dc="Sydney",
+                forecast_kitcount=8, forecast_total_cost=20)
+    posting = dict(week="W2", entity="AU", cost_type="Direct", cost_center="Ingredients", cost_value=9)
+    got = budget.budget_forecast_actual(
+        kits, recipes, frame(spark, "forecast_lines", [line, line]), frame(spark, "slot_orders", []),
+        frame(spark, "cost_uploads", [posting]), budget_version="B")
+    assert rows_of(got) == [("W1", "AU", 10, 8, 0, 60, 40, 0, 6, 5, None),
+                            ("W2", "AU", 0, 0, 0, 0, 0, 9, None, None, None)]

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pytest
 from conftest import frame, rows_of
 
 from kitmetrics import sinks
-from kitmetrics.jobs import refresh, review
+from kitmetrics.jobs import finance, refresh, review
 from kitmetrics.plans import allocation, boxcount, margin
 from kitmetrics.sources import ingest
+from kitmetrics.sources.schemas import SCHEMAS
 from kitmetrics.sources.tables import load, table_path
 from kitmetrics.streaming import totals
 
@@ -168,3 +169,37 @@ def test_a_report_drops_weeks_that_no_longer_have_rows(spark, base, tmp_path):
         done = review.box_count_review_job(spark, str(tmp_path / name), str(tmp_path / "out"))
         weeks = {row["week"] for row in done.collect()}
     assert weeks == set(kept)
+
+
+def test_a_late_posting_changes_the_margins_of_its_week_only(spark, base, tmp_path):
+    folder, out = tmp_path / "in", str(tmp_path / "out")
+    names = [f[:-8] for f in os.listdir(base) if f[:-8] in SCHEMAS]
+    for name in names:
+        if name != "cost_uploads":
+            (folder / f"{name}.parquet").parent.mkdir(exist_ok=True)
+            os.symlink(table_path(base, name), folder / f"{name}.parquet")
+    postings = load(spark, base, "cost_uploads")
+    postings.write.parquet(str(folder / "cost_uploads.parquet"))
+    before = {r.order_line_items_id: r for r in review.cost_allocation_job(spark, str(folder), out).collect()}
+    kit = spark.read.parquet(f"{out}/cost_allocation/kits_shipped").where("total_kits > 0").first()
+    late = _posting(10**9, kit.week, 1000, 1) | dict(
+        entity=kit.entity, slot=kit.slot, dc=kit.dc, persons=kit.box_size, uploaded_at=datetime(2030, 1, 1))
+    frame(spark, "cost_uploads", [late]).write.mode("append").parquet(str(folder / "cost_uploads.parquet"))
+    touched = refresh.refresh_reports(spark, str(folder), out, since=datetime(2029, 1, 1, tzinfo=timezone.utc)).collect()
+    assert [(r.week, r.entity, r.new_rows) for r in touched] == [(kit.week, kit.entity, 1)]
+    after = spark.read.parquet(f"{out}/cost_allocation/order_line_margin").collect()
+    assert len(after) == len(before)
+    changed = {r.week for r in after
+               if r.box_cost != pytest.approx(before[r.order_line_items_id].box_cost)}
+    assert changed == {kit.week}
+
+
+def test_finance_jobs_write_the_same_tables_again(spark, base, tmp_path):
+    for job in (finance.missing_price_fill_job, finance.budget_matrix_job, finance.budget_forecast_actual_job):
+        first = rows_of(job(spark, base, str(tmp_path)))
+        assert first and rows_of(job(spark, base, str(tmp_path))) == first
+    lines = spark.read.parquet(str(tmp_path / "missing_prices" / "forecast_lines"))
+    assert lines.count() == load(spark, base, "forecast_lines").count()
+    unpriced = spark.read.parquet(str(tmp_path / "missing_prices" / "unpriced_lines"))
+    assert lines.where("sku_unit_cost is null").count() == unpriced.count()
+    assert "2025-M03" in spark.read.parquet(str(tmp_path / "budget_matrices" / "tag_cost_by_month")).columns

@@ -6,6 +6,7 @@ import math
 import os
 
 import pytest
+from conftest import frame
 from pyspark.sql import functions as F
 
 from kitmetrics.plans import allocation, cpk, customers, forecast, kit_model, margin, production
@@ -79,3 +80,16 @@ def test_filters_and_columns_reach_the_scan(spark, base):
     totals = forecast.forecast_cost_totals(load(spark, base, "forecast_lines"))
     scan = [line for line in _plan(totals).splitlines() if "FileScan" in line][0]
     assert "loaded_at" not in scan and "sku_code" not in scan
+
+
+def test_weeks_without_orders_are_predicted_and_not_held_out(spark):
+    orders = [dict(week=f"2025-W{w}", entity="AU", dc="Sydney", slot=s, recipe_family="classic",
+                   box_plan="plan", number_of_recipes=3, box_size=2, kit_count=10 * s + w)
+              for w in range(20, 28) for s in (1, 2)]
+    lines = [dict(version="v3", week=f"2025-W{w}", entity="AU", dc="Sydney", slot=s, recipe_size=2,
+                  forecast_kitcount=10 * s + w) for w in range(20, 32) for s in (1, 2)]
+    scored = kit_model.kit_forecast_model(frame(spark, "forecast_lines", lines),
+                                          frame(spark, "slot_orders", orders))
+    splits = {(r.week, r.split) for r in scored.where("predicted_kits is not null").collect()}
+    assert {w for w, s in splits if s == "holdout"} == {f"2025-W{w}" for w in range(24, 28)}
+    assert {w for w, s in splits if s == "unlabelled"} == {f"2025-W{w}" for w in range(28, 32)}
