@@ -75,7 +75,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted([
         *((a, 0, b) for a, b in _emails(text)),
         *((m.start(), 1, m.end()) for m in IP.finditer(text)
-          if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split("."))),
+          if all(len(x) <= 3 and int(x or 0) <= 255 for x in (y.lstrip("0") for y in m[0].split(".")))),
         *((m.start(), 2, m.end()) for m in CARD.finditer(text) if _is_card(m[0])),
         *((m.start(), 3, m.end()) for m in PHONE.finditer(text)
           if 9 <= sum(x.isdigit() for x in m[0]) <= 15),

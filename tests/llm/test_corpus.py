@@ -142,6 +142,12 @@ def test_pieces_round_trip_and_are_the_best(spark):
     assert sum(known.scores[ids]) == pytest.approx(best[len(text)])
 
 
+def test_address_parts_may_have_any_number_of_leading_zeros():
+    long = "0" * 5000 + ".001.2.255"
+    assert personal_data.base_spans(long) == [(0, 1, len(long))]
+    assert personal_data.base_spans("1.2.3." + "9" * 5000) == []
+
+
 def test_personal_data(spark):
     texts = [None, "", "Mail a.b@mail.example.com, then c@x or @d.e",
              "é 10.0.0.1 and 10.0.0.256, 4111 1111 1111 1111 or 4111111111111112",
