@@ -4,6 +4,9 @@ Toxic documents go, then the lines that a source repeats on many pages, all but
 of each group of near duplicates, and documents with benchmark passages. What stays
 is encoded as SentencePiece ids. ``STAGES`` can also be run one by one: each stage
 takes the documents that the one before it kept.
+
+Stages know documents by their ``doc_id``. A row without one goes, and of rows with
+the same one the near-duplicate stage keeps a single row.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from kitmetrics.llm.queries import vocabulary_file
 from kitmetrics.llm.simhash import near_duplicate_groups
 from kitmetrics.llm.site_lines import without_site_lines
 from kitmetrics.llm.toxicity import score_toxicity
+from kitmetrics.llm.units import cut
 from kitmetrics.session import checkpoint_dir
 from kitmetrics.sources.tables import table_path
 
@@ -26,26 +30,28 @@ from kitmetrics.sources.tables import table_path
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from the labels, doesn't reject."""
     scores = score_toxicity(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return docs.join(scores.where("predicted = 1"), "doc_id", "left_anti")
+    return docs.where("doc_id is not null").join(scores.where("predicted = 1"), "doc_id", "left_anti")
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that their source repeats on many pages."""
-    texts = without_site_lines(docs, F.col("source")).select("doc_id", "text")
-    return docs.drop("text").join(texts, "doc_id").withColumn(
+    removed = without_site_lines(docs, F.col("source")).where("removed is not null").select(
+        "doc_id", F.col("removed").alias("_removed")).dropDuplicates(["doc_id"])
+    return docs.where("doc_id is not null").join(removed, "doc_id", "left").withColumn(
+        "text", cut(F.col("text"), F.col("_removed"))).withColumn(
         "n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
     groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
+    return docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     found = benchmark_matches(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(found.where(F.size("hits") > 0), "doc_id", "left_anti")
+    return docs.where("doc_id is not null").join(found.where(F.size("hits") > 0), "doc_id", "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

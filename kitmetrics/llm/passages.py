@@ -47,10 +47,12 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 25,
     units goes if it holds ``min_words`` words. ``removed`` has the start and stop
     of each removed passage in the original text, one after the other, and is null
     if nothing goes. Of equal documents the one with the smallest id stays whole,
-    the others may end up empty, but stay as rows. A null text stays null.
+    the others may end up empty, but stay as rows. A null text stays null. Rows with
+    the same ``doc_id`` must have the same text and count as one document; a row
+    without one stays as it is.
     """
     checkpoint_dir(docs.sparkSession)
-    units = text_units(docs, SENTENCES, min_unit)
+    units = text_units(docs.where("doc_id is not null"), SENTENCES, min_unit)
     repeated = (
         units.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("places"))
@@ -61,7 +63,7 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 25,
         units.select("doc_id", "start", "stop", "words", "digest").join(repeated, "digest")
         .where("doc_id != kept_id or start != kept_start")
         .groupBy("doc_id").agg(
-            F.sort_array(F.collect_list(F.struct("start", "stop", "words"))).alias("units"))
+            F.sort_array(F.collect_set(F.struct("start", "stop", "words"))).alias("units"))
         .select("doc_id", F.flatten(F.transform(
             "units", lambda x: F.array(x["start"], x["stop"], x["words"]))).alias("spans"))
     )

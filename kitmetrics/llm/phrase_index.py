@@ -40,6 +40,8 @@ GAP = 64
 SEGMENT_BYTES = 8_000_000
 #: Phrases of a search that tasks get at once; more are searched in several passes.
 BLOCK_ITEMS = 20_000
+#: Stands for a missing item id within a search.
+NO_ID = -2**63
 
 
 def write_index(docs: DataFrame, path: str) -> None:
@@ -173,14 +175,15 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, size: int = 10,
     words; ``items`` lists the items with one, ``hits`` the places of the document's
     words inside one, ``near_items`` the items with such a run whose words all stand
     within ``distance`` of its rarest one, in any order. Texts without words, null
-    ones too, match nothing. The items go to the tasks in blocks, so their number
-    isn't limited by memory.
+    ones too, match nothing. An item without an id has hits, but isn't listed. The
+    items go to the tasks in blocks, so their number isn't limited by memory; if
+    there are several, rows with the same ``doc_id`` become one.
     """
     spark = docs.sparkSession
     path = f"{checkpoint_dir(spark)}/phrase-index-{uuid.uuid4().hex}"
     write_index(docs, path)
     found, block = [], []
-    rows = items.select(F.col("item_id").cast("long"), "text").toLocalIterator()
+    rows = items.select(F.coalesce(F.col("item_id").cast("long"), F.lit(NO_ID)), "text").toLocalIterator()
     while not found or block:
         block = [row for _, row in zip(range(BLOCK_ITEMS), rows, strict=False)]
         if block or not found:
@@ -194,4 +197,4 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, size: int = 10,
             F.max("n_words").alias("n_words"), *merged)
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-    return result
+    return result.withColumns({x: F.array_remove(x, NO_ID) for x in ("items", "near_items")})

@@ -18,7 +18,8 @@ def without_site_lines(docs: DataFrame, host: Column, max_share: float = 0.02,
     count once. ``removed`` has the start and stop of each removed line in the
     original text, one after the other, and is null if nothing goes. Pages
     without a host form one site. A page may end up empty, but stays, and a null
-    text stays null.
+    text stays null. Rows with the same ``doc_id`` must have the same text; a row
+    without one stays as it is.
     """
     checkpoint_dir(docs.sparkSession)
     lines = text_units(docs, LINES, site=host)
@@ -32,7 +33,7 @@ def without_site_lines(docs: DataFrame, host: Column, max_share: float = 0.02,
     )
     spans = (
         lines.select("doc_id", "site", "start", "stop", "digest").join(boilerplate, ["site", "digest"])
-        .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("lines"))
+        .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("lines"))
         .select("doc_id", F.flatten(F.transform(
             "lines", lambda x: F.array(x["start"], x["stop"]))).alias("spans"))
     )

@@ -15,6 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kitmetrics.llm import hidden_markov, personal_data, phrase_index, pieces, simhash, toxicity, warc
 from kitmetrics.llm.exact_copies import exact_duplicate_groups
 from kitmetrics.llm.passages import without_repeated_passages
@@ -259,3 +260,49 @@ def test_empty_tables(spark):
 def test_words_between_texts_stay_apart():
     bounds, found = phrase_index.words(phrase_index.recoded(pa.array(["a-B", None, " c"]), phrase_index.WORDS))
     assert bounds.tolist() == [0, 2, 2, 3] and found.to_pylist() == ["a", "b", "c"]
+
+
+def test_missing_and_repeated_ids(spark):
+    passage = " ".join(f"This is made up sentence number {i} of many." for i in range(8))
+    rows = [(None, passage), (1, f"First. {passage}"), (1, f"First. {passage}"), (2, f"Second. {passage}"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(x.doc_id, x.text) for x in without_repeated_passages(docs).collect()]
+    assert sorted(found, key=str) == sorted([*rows[:3], (2, "Second."), rows[4]], key=str)
+    items = spark.createDataFrame([(None, "of many this is"), (7, "sentence number 3 of"), (7, "sentence number 3 of")],
+                                  "item_id long, text string")
+    matches = phrase_index.benchmark_matches(docs, items, 4).collect()
+    assert sorted(x["items"] for x in matches) == [[], [7], [7], [7], [7]]
+    assert sorted(len(x["hits"]) for x in matches) == [0, *[7 * 4 + 3] * 4]
+
+
+def test_pipeline_stages_on_odd_rows(spark, tmp_path):
+    random = np.random.default_rng(0)
+    words = [f"{a}{b}" for a in ("mo", "ra", "ti", "lu", "ke") for b in ("na", "so", "vi", "pe")]
+    texts = [" ".join(random.choice(words, 60)) for _ in range(200)]
+    texts = [f"{t} you grumbleface {t}" if i % 3 == 0 else t for i, t in enumerate(texts)]
+    leaked = " ".join(f"question{i}" for i in range(12))
+    rows = [(i, f"{t}\nShared footer" if i % 2 else t) for i, t in enumerate(texts)]
+    rows += [(1, rows[1][1]), (None, texts[1]), (201, rows[1][1]), (202, f"{texts[4][:200]} {leaked}"), (203, None), (204, "")]
+    docs = spark.createDataFrame([(i, t, None, None, len(t or ""), i) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, removed long")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)] + [(None, 1), (5, None)],
+                          "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, leaked), (None, None)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    kept, ids = docs, []
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, kept, str(tmp_path)).write.parquet(str(tmp_path / str(i)))
+        kept = spark.read.parquet(str(tmp_path / str(i)))
+        ids.append(sorted(x.doc_id for x in kept.select("doc_id").collect()))
+        assert i == 4 or kept.columns == docs.columns
+    assert np.mean([(i in ids[0]) == (i % 3 > 0) for i in range(200)]) > 0.95
+    assert ids[0].count(1) == 2 and {201, 202, 203, 204} < set(ids[0])
+    assert ids[1] == ids[0]
+    assert ids[2] == sorted({*ids[0]} - {201, 204})
+    assert ids[3] == ids[4] == sorted({*ids[2]} - {202})
+    lines = spark.read.parquet(str(tmp_path / "1"))
+    assert lines.where("text like '%footer%' or n_chars != char_length(text)").count() == 0
+    none = docs.where("doc_id < 0")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, none, str(tmp_path)).count() == 0
