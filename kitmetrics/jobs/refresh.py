@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kitmetrics.jobs import review
 from kitmetrics.session import output_dir
-from kitmetrics.sinks import read_table, table_exists, write_table
+from kitmetrics.sinks import clear_partitions, partition_columns, read_table, table_exists, write_table
 from kitmetrics.sources.tables import load
 
 # Default last refresh time (UTC).
@@ -64,6 +64,13 @@ def _restrict(df: DataFrame, touched: DataFrame, values: dict[str, list[str]]) -
     return df.join(F.broadcast(touched.select(*keys).distinct()), keys, "left_semi")
 
 
+def _rebuild(spark: SparkSession, df: DataFrame, path: str, touched: DataFrame,
+             values: dict[str, list[str]]) -> None:
+    """Write the touched part of a report; touched partitions without rows now end up empty."""
+    clear_partitions(spark, path, touched.select(*partition_columns(df)).distinct(), df.schema)
+    write_table(_restrict(df, touched, values), path)
+
+
 def _last_refresh(spark: SparkSession, state: str) -> datetime:
     if not table_exists(spark, state):
         return DEFAULT_LAST_REFRESH
@@ -93,7 +100,7 @@ def refresh_reports(spark: SparkSession, base: str, out_dir: str | None = None,
     for folder, build in families.items():
         for name, df in build(spark, base).items():
             if "week" in df.columns:
-                writes.append(lambda d=df, p=f"{out}/{folder}/{name}": write_table(_restrict(d, touched, values), p))
+                writes.append(partial(_rebuild, spark, df, f"{out}/{folder}/{name}", touched, values))
     writes.append(lambda: review.cost_allocation_job(spark, base, out, values["week"]))
     review.run_concurrently(writes)
     latest = max(

@@ -92,6 +92,17 @@ def _replace(spark: SparkSession, rows: DataFrame, touched: DataFrame, path: str
     finish_replacement(spark, path, partition_by, schema)
 
 
+def clear_partitions(spark: SparkSession, path: str, touched: DataFrame, schema: StructType) -> None:
+    """Empty those partitions of the table at ``path`` that ``touched``, a short list, names."""
+    if not table_exists(spark, path):
+        return
+    stored = read_table(spark, path, schema).select(*touched.columns).distinct()
+    found = stored.join(F.broadcast(touched), touched.columns, "left_semi")
+    keys = spark.createDataFrame(found.collect(), found.schema).withColumn(REMOVED, F.lit(True))
+    write_table(spark.createDataFrame([], schema).unionByName(keys, allowMissingColumns=True),
+                path, touched.columns)
+
+
 def upsert(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str],
            partition_by: Sequence[str], schema: StructType, order_by: str | None = None) -> None:
     """Replace the rows of ``batch``'s keys in the table at ``path`` and add new ones.

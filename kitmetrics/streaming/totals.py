@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from kitmetrics.functions.exprs import div0, margin_pct, sum0
@@ -37,8 +38,12 @@ def _read_stream(spark: SparkSession, path: str, schema: StructType,
 
 def _run_upserting(spark: SparkSession, totals: DataFrame, finish, table: str,
                    key: Sequence[str], checkpoint: str, schema: StructType,
-                   available_now: bool) -> None:
-    """Start the stream, upserting each micro-batch's changed totals by ``key``."""
+                   available_now: bool) -> DataFrame | StreamingQuery:
+    """Start the stream, upserting each micro-batch's changed totals by ``key``.
+
+    The table's folder is made first, so it can be read before the first batch.
+    """
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("week").parquet(table)
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         upsert(spark, finish(batch), table, key, ["week"], schema)
@@ -47,8 +52,10 @@ def _run_upserting(spark: SparkSession, totals: DataFrame, finish, table: str,
               .option("checkpointLocation", checkpoint))
     query = (writer.trigger(availableNow=True) if available_now
              else writer.trigger(processingTime="1 minute")).start()
-    if available_now:
-        query.awaitTermination()
+    if not available_now:
+        return query
+    query.awaitTermination()
+    return read_table(spark, table, schema)
 
 
 BOX_COUNT_TOTALS = StructType.fromJson({
@@ -62,20 +69,19 @@ BOX_COUNT_TOTALS = StructType.fromJson({
 
 
 def box_counts_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                      available_now: bool = True, files_per_batch: int | None = None) -> DataFrame:
+                      available_now: bool = True, files_per_batch: int | None = None) -> DataFrame | StreamingQuery:
     """Running box and kit totals per counting source, week and entity.
 
     Rows carry no id, so every row counts, equal rows included. With
     ``available_now`` the stream processes what has arrived and stops, and the
-    table is returned; otherwise it keeps running.
+    table is returned; otherwise it keeps running, and its query is returned.
     """
     rows = _read_stream(spark, source, BOX_COUNTS, files_per_batch)
     totals = rows.groupBy("source", "week", "entity").agg(
         F.sum("box_count").alias("box_count"), F.sum("kit_count").alias("kit_count")
     )
-    _run_upserting(spark, totals, lambda b: b, table, ["source", "week", "entity"], checkpoint,
-                   BOX_COUNT_TOTALS, available_now)
-    return read_table(spark, table, BOX_COUNT_TOTALS)
+    return _run_upserting(spark, totals, lambda b: b, table, ["source", "week", "entity"], checkpoint,
+                          BOX_COUNT_TOTALS, available_now)
 
 
 ORDER_KPIS = StructType.fromJson({
@@ -104,7 +110,7 @@ def _kpis_from_totals(batch: DataFrame) -> DataFrame:
 
 
 def order_margin_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        available_now: bool = True, files_per_batch: int | None = None) -> DataFrame:
+                        available_now: bool = True, files_per_batch: int | None = None) -> DataFrame | StreamingQuery:
     """Weekly order KPIs kept current as order-recipe lines arrive.
 
     A recipe line counts once however often, and however late, a copy
@@ -121,9 +127,8 @@ def order_margin_stream(spark: SparkSession, source: str, table: str, checkpoint
         sum0(NET).alias("_net"),
         sum0(COST).alias("_cost"),
     )
-    _run_upserting(spark, totals, _kpis_from_totals, table, ["week", "entity"], checkpoint,
-                   ORDER_KPIS, available_now)
-    return read_table(spark, table, ORDER_KPIS)
+    return _run_upserting(spark, totals, _kpis_from_totals, table, ["week", "entity"], checkpoint,
+                          ORDER_KPIS, available_now)
 
 
 POSTING_TOTALS = StructType.fromJson({
@@ -137,7 +142,7 @@ POSTING_TOTALS = StructType.fromJson({
 
 
 def cost_uploads_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        available_now: bool = True, files_per_batch: int | None = None) -> DataFrame:
+                        available_now: bool = True, files_per_batch: int | None = None) -> DataFrame | StreamingQuery:
     """Running posting counts and values per entity, week, cost type and centre.
 
     A posting id seen again is not added twice.
@@ -154,6 +159,5 @@ def cost_uploads_stream(spark: SparkSession, source: str, table: str, checkpoint
         return batch.select("entity", "week", "cost_type", "cost_center", "postings",
                             F.col("_value").cast("double").alias("cost_value"))
 
-    _run_upserting(spark, totals, finish, table, ["entity", "week", "cost_type", "cost_center"],
-                   checkpoint, POSTING_TOTALS, available_now)
-    return read_table(spark, table, POSTING_TOTALS)
+    return _run_upserting(spark, totals, finish, table, ["entity", "week", "cost_type", "cost_center"],
+                          checkpoint, POSTING_TOTALS, available_now)

@@ -10,7 +10,7 @@ from conftest import frame, rows_of
 
 from kitmetrics import sinks
 from kitmetrics.jobs import finance, refresh, review
-from kitmetrics.plans import allocation, boxcount, margin
+from kitmetrics.plans import allocation, boxcount, forecast, margin
 from kitmetrics.sources import ingest
 from kitmetrics.sources.schemas import SCHEMAS
 from kitmetrics.sources.tables import load, table_path
@@ -161,6 +161,19 @@ def test_stream_with_one_file_a_batch_keeps_all_totals(spark, tmp_path):
         ("2025-W20", 3, 6.0), ("2025-W31", 1, 1.0), ("2025-W32", 1, 2.0), ("2025-W33", 1, 3.0)]
 
 
+def test_a_running_stream_can_be_read_and_stopped(spark, tmp_path):
+    source, table = str(tmp_path / "in"), str(tmp_path / "t")
+    rows = [dict(source="a", week="2025-W20", entity="AU", kit_count=2, box_count=1)]
+    frame(spark, "box_counts", rows).write.parquet(source)
+    query = totals.box_counts_stream(spark, source, table, str(tmp_path / "c"), available_now=False)
+    try:
+        sinks.read_table(spark, table, totals.BOX_COUNT_TOTALS).count()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(sinks.read_table(spark, table, totals.BOX_COUNT_TOTALS)) == [("a", "2025-W20", "AU", 1, 2)]
+
+
 def test_a_report_drops_weeks_that_no_longer_have_rows(spark, base, tmp_path):
     counts = load(spark, base, "box_counts")
     kept = [row[0] for row in counts.select("week").distinct().orderBy("week").limit(3).collect()]
@@ -175,9 +188,10 @@ def test_a_late_posting_changes_the_margins_of_its_week_only(spark, base, tmp_pa
     folder, out = tmp_path / "in", str(tmp_path / "out")
     names = [f[:-8] for f in os.listdir(base) if f[:-8] in SCHEMAS]
     for name in names:
-        if name != "cost_uploads":
+        if name not in ("cost_uploads", "forecast_issues"):
             (folder / f"{name}.parquet").parent.mkdir(exist_ok=True)
             os.symlink(table_path(base, name), folder / f"{name}.parquet")
+    frame(spark, "forecast_issues", []).write.parquet(str(folder / "forecast_issues.parquet"))
     postings = load(spark, base, "cost_uploads")
     postings.write.parquet(str(folder / "cost_uploads.parquet"))
     before = {r.order_line_items_id: r for r in review.cost_allocation_job(spark, str(folder), out).collect()}
@@ -185,6 +199,11 @@ def test_a_late_posting_changes_the_margins_of_its_week_only(spark, base, tmp_pa
     late = _posting(10**9, kit.week, 1000, 1) | dict(
         entity=kit.entity, slot=kit.slot, dc=kit.dc, persons=kit.box_size, uploaded_at=datetime(2030, 1, 1))
     frame(spark, "cost_uploads", [late]).write.mode("append").parquet(str(folder / "cost_uploads.parquet"))
+    # A report still holds rows of two weeks, though its input has none any more.
+    errors = forecast.price_error_by_entity(load(spark, str(folder), "forecast_issues"))
+    old = spark.createDataFrame([(kit.week, kit.entity), ("2001-W01", kit.entity)], "week string, entity string")
+    report = f"{out}/forecast_review/price_error_by_entity"
+    sinks.write_table(errors.unionByName(old, allowMissingColumns=True), report)
     touched = refresh.refresh_reports(spark, str(folder), out, since=datetime(2029, 1, 1, tzinfo=timezone.utc)).collect()
     assert [(r.week, r.entity, r.new_rows) for r in touched] == [(kit.week, kit.entity, 1)]
     after = spark.read.parquet(f"{out}/cost_allocation/order_line_margin").collect()
@@ -192,6 +211,7 @@ def test_a_late_posting_changes_the_margins_of_its_week_only(spark, base, tmp_pa
     changed = {r.week for r in after
                if r.box_cost != pytest.approx(before[r.order_line_items_id].box_cost)}
     assert changed == {kit.week}
+    assert [r.week for r in sinks.read_table(spark, report, errors.schema).collect()] == ["2001-W01"]
 
 
 def test_finance_jobs_write_the_same_tables_again(spark, base, tmp_path):
