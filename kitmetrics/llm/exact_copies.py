@@ -38,7 +38,8 @@ def exact_duplicate_groups(docs: DataFrame, keep_largest_id: bool = False) -> Da
 
     ``keep_id`` is the document that stays of each group of equal texts: the one
     with the smallest ``doc_id``, or the largest if ``keep_largest_id``. All empty
-    and null texts are equal. ``text_sha256`` is of the normalised text.
+    and null texts are equal. ``text_sha256`` is of the normalised text. Rows with the
+    same ``doc_id``, or without one, count one by one.
     """
     checkpoint_dir(docs.sparkSession)
     picked = F.max if keep_largest_id else F.min
@@ -58,15 +59,16 @@ def exact_duplicate_groups(docs: DataFrame, keep_largest_id: bool = False) -> Da
     same = Window.partitionBy("head", "digest", "run", "body")
     rows = dealt.select(
         "doc_id", F.sha2("body", 256).alias("text_sha256"), "in_runs", "body",
-        picked("doc_id").over(same).alias("run_keep"), F.count("*").over(same).alias("run_size"),
-    ).withColumn("body", F.when(F.col("in_runs") & (F.col("doc_id") == F.col("run_keep")),
-                                F.col("body"))).checkpoint()
-    runs = rows.where("body is not null").select("body", "run_keep", "run_size")
+        "run", picked("doc_id").over(same).alias("run_keep"), F.count("*").over(same).alias("run_size"),
+        F.row_number().over(same.orderBy("doc_id")).alias("place"),
+    ).withColumn("body", F.when(F.col("in_runs") & (F.col("place") == 1), F.col("body"))).drop(
+        "in_runs", "place").checkpoint()
+    runs = rows.where("body is not null")
     groups = runs.groupBy("body").agg(picked("run_keep").alias("keep_id"),
                                       F.sum("run_size").alias("group_size")).checkpoint()
-    joined = runs.select("body", "run_keep").join(groups, "body").drop("body").checkpoint()
+    joined = runs.select("body", "text_sha256", "run").join(groups, "body").drop("body").checkpoint()
     keep_id = F.coalesce("keep_id", "run_keep")
-    return rows.drop("body").join(joined, "run_keep", "left").select(
+    return rows.drop("body").join(joined, ["text_sha256", "run"], "left").select(
         "doc_id", keep_id.alias("keep_id"),
         F.coalesce("group_size", "run_size").alias("group_size"),
         (F.col("doc_id") == keep_id).alias("kept"), "text_sha256")

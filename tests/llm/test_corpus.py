@@ -53,6 +53,15 @@ def test_exact_copies_in_runs(spark, monkeypatch, largest):
                                 hashlib.sha256(lower(text).encode()).hexdigest())
 
 
+def test_exact_copies_in_runs_with_missing_and_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr("kitmetrics.llm.exact_copies.RUN_ROWS", 4)
+    rows = [*[(i % 7, "Copy") for i in range(30)], *[(None, "copy")] * 5, *[(None, "none")] * 9, (3, "one")]
+    found = exact_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = {"copy": (0, 35), "none": (None, 9), "one": (3, 1)}
+    assert sorted(((x.doc_id, x.keep_id, x.group_size) for x in found), key=str) == sorted(
+        ((i, *groups[t.lower()]) for i, t in rows), key=str)
+
+
 def test_simhash_groups_match_all_pairs(spark):
     near = LONG.split()[:400]
     texts = [*ODD, *(" ".join([*near[:k], "new", *near[k:]]) for k in range(0, 400, 40))]
