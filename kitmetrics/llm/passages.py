@@ -1,72 +1,185 @@
-"""Passages that repeat across documents, found by the digests of their sentences.
+"""Passages that repeat across documents, found word by word.
 
-Sentences are the units (a line without stops is one), since a copied passage
-often starts or ends within a line. The earliest place of a unit, by document id
-and offset, stays. Later ones go where repeated units follow each other for long
-enough, so a short sentence that many texts share by chance stays too.
+Every window of some words that an earlier place has goes, wherever it starts or
+ends, so a passage needs no whole sentence or line. The earliest place, by document
+id and offset, stays.
+
+Few windows are written out. The smallest hash of a shorter run of words within a
+window is its anchor, and equal windows have equal anchors. Neighbouring windows with
+the same anchor form a stretch. Stretches whose anchor stands nowhere else are
+dropped, equal ones are compared as a whole, and single windows only where different
+stretches share an anchor: at the ends of passages.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitmetrics.llm.units import SENTENCES, cut, text_units, with_spans
+from kitmetrics.llm.text import recoded, text_steps
+from kitmetrics.llm.units import cut, with_spans
 from kitmetrics.session import checkpoint_dir
 
+STRETCH_SCHEMA = "doc_id long, start int, windows int, anchor long, digest long"
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
+def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words."""
+    n = max(0, len(words) - size + 1)
+    total = np.zeros(n, np.uint64)
+    for i in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[i:i + n]
+    return _mixed(total)
+
+
+def _stretches(texts: pa.Array, size: int, single: bool) -> tuple[np.ndarray, ...]:
+    """Row, first word, number of windows, anchor and digest of each stretch (or window)."""
+    split = pc.utf8_split_whitespace(pc.utf8_lower(recoded(texts)))
+    found, bounds = split.flatten(), split.offsets.to_numpy().astype(np.int64)
+    bounds = bounds - bounds[0]
+    full = pc.binary_length(found).to_numpy(zero_copy_only=False) > 0
+    bounds = np.concatenate([[0], np.cumsum(full)])[bounds]
+    coded = found.filter(pa.array(full)).dictionary_encode()
+    digest = xxhash.xxh3_64_intdigest
+    known = np.array([digest(x.encode()) for x in coded.dictionary.to_pylist()], np.uint64)
+    words = known[coded.indices.to_numpy()]
+
+    whole = _run_hashes(words, size)
+    short = max(1, size * 2 // 5)
+    hashes = _run_hashes(words, short)
+    best, at = hashes[:len(whole)].copy(), np.arange(len(whole))
+    for i in range(1, size - short + 1):
+        other = hashes[i:i + len(whole)]
+        smaller = other <= best
+        best[smaller] = other[smaller]
+        at[smaller] = np.flatnonzero(smaller) + i
+    row = np.repeat(np.arange(len(texts)), np.diff(bounds))[:len(whole)]
+    inside = np.flatnonzero(np.arange(len(whole)) + size <= bounds[row + 1])
+    new = np.ones(len(inside), bool)
+    if not single:
+        new[1:] = np.diff(at[inside]) != 0
+    first = np.flatnonzero(new)
+    count = np.diff(np.append(first, len(inside)))
+    begin, end = inside[first], inside[first + count - 1]
+    both = _mixed(whole[begin] * np.uint64(0x9E3779B97F4A7C15) + whole[end] + count.astype(np.uint64))
+    return row[begin], begin - bounds[row[begin]], count, best[begin].view(np.int64), both.view(np.int64)
+
+
+def _places(docs: DataFrame, size: int) -> DataFrame:
+    """All stretches of ``docs``; with a column ``wanted``, the windows of stretches that start there."""
+    single = "wanted" in docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_steps(batches):
+            row, start, count, anchor, digest = _stretches(batch["text"], size, single)
+            if single:
+                lists = batch["wanted"]
+                owner = np.repeat(np.arange(len(batch)), pc.list_value_length(lists).to_numpy() // 2)
+                wanted = np.array(lists.flatten().to_numpy()).reshape(-1, 2)
+                key = (owner << 32) + wanted[:, 0]
+                order = np.argsort(key)
+                here = (row << 32) + start
+                before = np.searchsorted(key[order], here, side="right") - 1
+                picked = (before >= 0) & (here < (key + wanted[:, 1])[order][before])
+                row, start, count, anchor, digest = (
+                    x[picked] for x in (row, start, count, anchor, digest))
+            yield pa.record_batch(
+                [batch["doc_id"].take(pa.array(row)), pa.array(start.astype(np.int32)),
+                 pa.array(count.astype(np.int32)), pa.array(anchor), pa.array(digest)],
+                ["doc_id", "start", "windows", "anchor", "digest"])
+
+    return docs.mapInArrow(run, STRETCH_SCHEMA)
+
+
+def _first_places(places: DataFrame) -> DataFrame:
+    return places.groupBy("anchor", "digest").agg(
+        F.min(F.struct("doc_id", "start", "windows")).alias("kept"), F.count("*").alias("places"))
+
+
+def _later_words(places: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
+    """(doc_id, begin, end): words of later places, without those that overlap the first one."""
+    kept = firsts.where("places > 1").select(
+        "anchor", "digest", F.col("kept.doc_id").alias("kept_id"), F.col("kept.start").alias("kept_start"))
+    begin = F.when(F.col("doc_id") == F.col("kept_id"),
+                   F.greatest("start", F.col("kept_start") + size)).otherwise(F.col("start"))
+    return places.join(kept, ["anchor", "digest"]).where(
+        "doc_id != kept_id or start != kept_start").select(
+        "doc_id", begin.alias("begin"), (F.col("start") + F.col("windows") + (size - 1)).alias("end"))
+
 
-def _long_runs(text: Column, repeats: Column, min_unit: int, min_words: int) -> Column:
-    """Starts and stops of runs of repeats that hold ``min_words`` words.
+def _offsets(text: Column, ranges: Column) -> Column:
+    """Starts and stops, in characters, of sorted ranges of words that may overlap.
 
-    A gap between repeats that is shorter than any unit belongs to the run.
+    The white space before a range goes too, but no line break that ends another line.
     """
     @F.pandas_udf("array<int>")
     def run(texts: pd.Series, found: pd.Series) -> pd.Series:
         out = []
         for value, places in zip(texts, found, strict=True):
-            runs: list[list[int]] = []
-            for start, stop, n in zip(*[iter([] if places is None else places.tolist())] * 3,
-                                      strict=True):
-                gap = len(value[runs[-1][1]:start].split()) if runs else min_unit
-                if gap < min_unit:
-                    runs[-1] = [runs[-1][0], stop, runs[-1][2] + gap + n]
+            if value is None or places is None:
+                out.append(None)
+                continue
+            merged: list[list[int]] = []
+            for begin, end in zip(places[::2].tolist(), places[1::2].tolist(), strict=True):
+                if merged and begin <= merged[-1][1]:
+                    merged[-1][1] = max(end, merged[-1][1])
                 else:
-                    runs.append([start, stop, n])
-            out.append([x for a, b, n in runs if n >= min_words for x in (a, b)] or None)
+                    merged.append([begin, end])
+            words = [x.span() for x in re.finditer(r"\S+", value)]
+            spans = []
+            for begin, end in merged:
+                before = words[begin - 1][1] if begin else 0
+                after = words[end][0] if end < len(words) else len(value)
+                start = max(before, value.rfind("\n", before, words[begin][0]) + 1)
+                stop = value.find("\n", words[end - 1][1], after)
+                if stop < 0:
+                    stop = words[end - 1][1] if end < len(words) else after
+                spans += [start, stop]
+            out.append(spans)
         return pd.Series(out, dtype=object)
 
-    return run(text, repeats)
+    return run(text, ranges)
 
 
-def without_repeated_passages(docs: DataFrame, min_words: int = 25,
-                              min_unit: int = 4) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """(doc_id, text, removed) per document, without passages an earlier place has.
 
-    Units of fewer than ``min_unit`` words are not compared; a run of repeated
-    units goes if it holds ``min_words`` words. ``removed`` has the start and stop
-    of each removed passage in the original text, one after the other, and is null
-    if nothing goes. Of equal documents the one with the smallest id stays whole,
-    the others may end up empty, but stay as rows. A null text stays null. Rows with
-    the same ``doc_id`` must have the same text and count as one document; a row
-    without one stays as it is.
+    A passage is any run of at least ``min_words`` words; white space and case don't
+    tell words apart. ``removed`` has the start and stop of each removed passage in
+    the original text, one after the other, and is null if nothing goes. Of equal
+    documents the one with the smallest id stays whole, the others may end up empty,
+    but stay as rows. A null text stays null. Rows with the same ``doc_id`` must have
+    the same text and count as one document; a row without one stays as it is.
     """
     checkpoint_dir(docs.sparkSession)
-    units = text_units(docs.where("doc_id is not null"), SENTENCES, min_unit)
-    repeated = (
-        units.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("places"))
-        .where("places > 1").select("digest", F.col("kept.doc_id").alias("kept_id"),
-                                    F.col("kept.start").alias("kept_start")).checkpoint()
-    )
-    spans = (
-        units.select("doc_id", "start", "stop", "words", "digest").join(repeated, "digest")
-        .where("doc_id != kept_id or start != kept_start")
-        .groupBy("doc_id").agg(
-            F.sort_array(F.collect_set(F.struct("start", "stop", "words"))).alias("units"))
-        .select("doc_id", F.flatten(F.transform(
-            "units", lambda x: F.array(x["start"], x["stop"], x["words"]))).alias("spans"))
-    )
-    found = with_spans(docs, spans).withColumn(
-        "removed", _long_runs(F.col("text"), F.col("spans"), min_unit, min_words))
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    stretches = _places(texts, min_words)
+    shared = stretches.groupBy("anchor").count().where("count > 1").select("anchor")
+    stretches = stretches.join(shared, "anchor", "left_semi").checkpoint()
+    firsts = _first_places(stretches).checkpoint()
+    differing = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
+    wanted = firsts.join(differing, "anchor", "left_semi").groupBy(
+        F.col("kept.doc_id").alias("doc_id")).agg(
+        F.flatten(F.collect_list(F.array("kept.start", "kept.windows"))).alias("wanted"))
+    windows = _places(texts.join(wanted, "doc_id"), min_words).checkpoint()
+    later = _later_words(stretches, firsts, min_words).unionByName(
+        _later_words(windows, _first_places(windows), min_words)).where("begin < end")
+    spans = later.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("ranges")).select(
+        "doc_id", F.flatten(F.transform(
+            "ranges", lambda x: F.array(x["begin"], x["end"]))).alias("spans"))
+    found = with_spans(docs, spans).withColumn("removed", _offsets(F.col("text"), F.col("spans")))
     return found.select("doc_id", cut(F.col("text"), F.col("removed")).alias("text"), "removed")

@@ -1,4 +1,4 @@
-"""Lines and sentences as units that are compared by digest and cut out by offset.
+"""Lines as units that are compared by digest and cut out by offset.
 
 A unit's digest is of its words in lower case, so white space and case don't
 tell units apart. Offsets count characters of the original text.
@@ -18,16 +18,13 @@ from pyspark.sql import functions as F
 from kitmetrics.llm.text import text_steps
 
 LINES = r"[^\n]+"
-#: A sentence ends at a full stop, question or exclamation mark before white space, or with its line.
-SENTENCES = r"(?:[^\n.!?]++|[.!?]++(?!\s))++[.!?]*+|[.!?]++"
 
 UNIT_SCHEMA = ("doc_id long, site string, start int, stop int, words int, digest binary, "
                "first boolean")
 
 
-def text_units(docs: DataFrame, pattern: str, min_words: int = 1,
-               site: Column | None = None) -> DataFrame:
-    """A row per unit of at least ``min_words`` words: place, words and digest.
+def text_units(docs: DataFrame, pattern: str, site: Column | None = None) -> DataFrame:
+    """A row per unit that has words: place, words and digest.
 
     ``site`` is handed on with each unit (empty if null or not given), and
     ``first`` marks a digest's first unit within its document.
@@ -42,7 +39,7 @@ def text_units(docs: DataFrame, pattern: str, min_words: int = 1,
                 met = set()
                 for unit in find(text or ""):
                     found = unit[0].lower().split()
-                    if len(found) < max(1, min_words):
+                    if not found:
                         continue
                     key = digest(" ".join(found).encode())
                     rows.append(row)

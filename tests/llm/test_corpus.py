@@ -114,6 +114,29 @@ def test_repeated_passages_keep_the_first_place(spark):
     assert texts[3][start:stop].strip() == passage
 
 
+def test_repeated_passages_match_all_windows(spark):
+    random = np.random.default_rng(0)
+    fresh = [[f"w{x}" for x in random.integers(0, 10**6, 150)] for _ in range(12)]
+    texts = [list(x) for x in fresh]
+    for i in range(1, 12):
+        for _ in range(2):
+            source, size = texts[random.integers(0, i)], int(random.integers(15, 70))
+            at, to = int(random.integers(0, len(source) - size)), int(random.integers(0, 150))
+            texts[i][to:to] = source[at:at + size]
+    texts += [["WORD!!"] * 155, ["Word!!"] * 90, "a b".split() * 40]
+    met, expected = {}, []
+    for i, words in enumerate(texts):
+        gone = set()
+        for k in range(len(words) - 24):
+            doc, first = met.setdefault(" ".join(words[k:k + 25]).lower(), (i, k))
+            if (doc, first) != (i, k):
+                gone.update(range(max(k, first + 25) if doc == i else k, k + 25))
+        expected.append([x for k, x in enumerate(words) if k not in gone])
+    found = by_id(without_repeated_passages(documents(spark, [" ".join(x) for x in texts])))
+    assert [found[i]["text"].split() for i in range(len(texts))] == expected
+    assert expected[12:] == [["WORD!!"] * 25, [], "a b".split() * 12 + ["a"]]
+
+
 @pytest.mark.parametrize("block", [2, 100])
 def test_benchmark_matches(spark, monkeypatch, block):
     monkeypatch.setattr(phrase_index, "BLOCK_ITEMS", block)
