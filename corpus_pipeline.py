@@ -34,8 +34,11 @@ def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that their source repeats on many pages."""
-    removed = without_site_lines(docs, F.col("source")).where("removed is not null").select(
+    """All documents, without the lines that their source repeats on many pages.
+
+    Copies keep their text here; the next stage keeps one of them.
+    """
+    removed = without_site_lines(docs, F.col("source"), spare_copies=True).where("removed is not null").select(
         "doc_id", F.col("removed").alias("_removed")).dropDuplicates(["doc_id"])
     return docs.where("doc_id is not null").join(removed, "doc_id", "left").withColumn(
         "text", cut(F.col("text"), F.col("_removed"))).withColumn(

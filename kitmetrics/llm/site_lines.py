@@ -10,7 +10,7 @@ from kitmetrics.session import checkpoint_dir
 
 
 def without_site_lines(docs: DataFrame, host: Column, max_share: float = 0.02,
-                       min_pages: int = 5) -> DataFrame:
+                       min_pages: int = 5, spare_copies: bool = False) -> DataFrame:
     """(doc_id, text, removed) per document, without its site's boilerplate lines.
 
     A line is boilerplate on a host if it stands on at least ``min_pages`` of the
@@ -20,20 +20,36 @@ def without_site_lines(docs: DataFrame, host: Column, max_share: float = 0.02,
     without a host form one site. A page may end up empty, but stays, and a null
     text stays null. Rows with the same ``doc_id`` must have the same text; a row
     without one stays as it is.
+
+    Copies of one page repeat all its lines. With ``spare_copies``, pages that would
+    lose over half of their text don't count, so a line must be boilerplate by the
+    other pages alone, and then goes from every page.
     """
     checkpoint_dir(docs.sparkSession)
     lines = text_units(docs, LINES, site=host)
     pages = docs.groupBy(F.coalesce(host.cast("string"), F.lit("")).alias("site")).agg(
         F.count("*").alias("site_pages"))
-    boilerplate = (
-        lines.groupBy("site", "digest").agg(F.sum(F.col("first").cast("long")).alias("pages"))
-        .where(F.col("pages") >= min_pages).join(pages, "site")
-        .where(F.col("pages") > max_share * F.col("site_pages"))
-        .select("site", "digest").checkpoint()
-    )
+
+    def frequent(found: DataFrame) -> DataFrame:
+        return (
+            found.groupBy("site", "digest").agg(F.sum(F.col("first").cast("long")).alias("pages"))
+            .where(F.col("pages") >= min_pages).join(pages, "site")
+            .where(F.col("pages") > max_share * F.col("site_pages"))
+            .select("site", "digest").checkpoint()
+        )
+
+    boilerplate = lines.select("doc_id", "site", "start", "stop", "digest", "first").join(
+        frequent(lines), ["site", "digest"])
+    if spare_copies:
+        boilerplate = boilerplate.checkpoint()
+        lengths = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+            F.sum(F.char_length("text")).alias("length"))
+        others = boilerplate.groupBy("doc_id").agg(
+            F.sum(F.col("stop") - F.col("start")).alias("gone")).join(lengths, "doc_id").where(
+            "2 * gone <= length").select("doc_id")
+        boilerplate = boilerplate.join(frequent(boilerplate.join(others, "doc_id")), ["site", "digest"])
     spans = (
-        lines.select("doc_id", "site", "start", "stop", "digest").join(boilerplate, ["site", "digest"])
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("lines"))
+        boilerplate.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("lines"))
         .select("doc_id", F.flatten(F.transform(
             "lines", lambda x: F.array(x["start"], x["stop"]))).alias("spans"))
     )

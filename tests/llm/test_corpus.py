@@ -307,6 +307,18 @@ def test_missing_and_repeated_ids(spark):
     assert sorted(len(x["hits"]) for x in matches) == [0, *[7 * 4 + 3] * 4]
 
 
+def test_one_of_many_copies_keeps_its_text(spark):
+    page = "\n".join(f"Made up line {i} of a page that has copies" for i in range(6))
+    texts = [f"{page}\nShared footer"] * 6 + [
+        f"Only page {i} tells about w{i * 7919} and x{i * 104729}\nShared footer" for i in range(60)]
+    docs = documents(spark, texts).withColumn("n_chars", F.char_length("text"))
+    kept = corpus_pipeline.keep_one_of_near_duplicates(
+        spark, corpus_pipeline.drop_site_lines(spark, docs, "").checkpoint(), "")
+    found = [x.text.strip() for x in kept.collect()]
+    assert found.count(page) == 1
+    assert not any("footer" in x for x in found)
+
+
 def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     random = np.random.default_rng(0)
     words = [f"{a}{b}" for a in ("mo", "ra", "ti", "lu", "ke") for b in ("na", "so", "vi", "pe")]
