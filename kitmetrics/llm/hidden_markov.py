@@ -221,14 +221,15 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     encoded = docs.mapInArrow(
         encode, "doc_id long, training boolean, n_tokens long, n_known long, base double, "
-                "share double, symbols binary, rare array<string>").checkpoint()
+                "share double, symbols binary, rare array<string>",
+    ).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     model = train(encoded.where("training"))
 
     count = F.coalesce("count", F.lit(0)) + 1
     byte_totals = F.array(*[F.lit(float(x)) for x in shared])
-    rare_words = encoded.select("doc_id", F.explode("rare").alias("word")).groupBy(
-        "doc_id", "word").agg(F.count("*").alias("n"))
-    joined = rare_words.join(counts.select("word", "count"), "word", "left").groupBy("doc_id").agg(
+    rare_words = encoded.select("row", F.explode("rare").alias("word")).groupBy(
+        "row", "word").agg(F.count("*").alias("n"))
+    joined = rare_words.join(counts.select("word", "count"), "word", "left").groupBy("row").agg(
         F.sum(F.col("n") * (count > 1).cast("long")).alias("rare_known"),
         F.sum(F.col("n") * F.log10(count / float(floor))).alias("rare_base"),
         F.sum(F.col("n") * F.log10(count / F.get(byte_totals, last_byte))).alias("rare_share"))
@@ -239,15 +240,15 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             yield batch.drop_columns(["symbols"]).append_column("hidden", pa.array(found))
 
     scored = encoded.drop("rare").select(
-        "doc_id", "training", "n_tokens", "n_known", "base", "share", "symbols",
-    ).mapInArrow(forward, "doc_id long, training boolean, n_tokens long, n_known long, "
+        "row", "doc_id", "training", "n_tokens", "n_known", "base", "share", "symbols",
+    ).mapInArrow(forward, "row long, doc_id long, training boolean, n_tokens long, n_known long, "
                           "base double, share double, hidden double")
     end = float(np.log10((texts + 1) / floor))
 
     def rest(name: str) -> Column:
         return F.coalesce(name, F.lit(0))
 
-    return scored.join(joined, "doc_id", "left").select(
+    return scored.join(joined, "row", "left").select(
         "doc_id", "training", "n_tokens",
         (F.col("n_known") + rest("rare_known") + int(texts > 0)).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),

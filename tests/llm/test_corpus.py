@@ -245,6 +245,20 @@ def test_language_model_scores(spark):
     assert found[15]["score"] > found[15]["base_score"]
 
 
+def test_rare_words_count_for_their_own_row(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "COMMON_SHARE", 0.1)
+    texts = [*["the cat"] * 20, "the odd bird", "the grey whale sang", "the last fox"]
+    ids = [*range(20), 20, 20, None]
+    rows = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string")
+    found = hidden_markov.score_texts(rows, F.lit(True)).collect()
+    count = {w: " ".join(texts).split().count(w) for w in " ".join(texts).split()} | {None: len(texts)}
+    floor = sum(count.values()) + len(count) + 1
+    expected = [(len(t.split()) + 1, sum(np.log10((count[w] + 1) / floor) for w in [*t.split(), None]))
+                for t in texts]
+    assert sorted((x.n_known, x.base_score) for x in found) == [
+        (n, pytest.approx(score)) for n, score in sorted(expected)]
+
+
 def test_forward_recursion_sums_over_all_paths():
     random = np.random.default_rng(0)
     model = hidden_markov.from_counts(*(random.random(s) for s in ((2,), (2, 2), (hidden_markov.SYMBOLS, 2))))
