@@ -7,8 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitmetrics.llm.collocations import find_collocations
 from kitmetrics.llm.exact_copies import exact_duplicate_groups
+from kitmetrics.llm.filter_audit import audit_filters
 from kitmetrics.llm.hidden_markov import score_texts
+from kitmetrics.llm.minhash import near_duplicate_sets
 from kitmetrics.llm.passages import without_repeated_passages
 from kitmetrics.llm.personal_data import KINDS, find_personal_data, span_names
 from kitmetrics.llm.phrase_index import benchmark_matches
@@ -96,3 +99,18 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     return score_texts(_table(spark, base, "documents"), ~held).select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
+
+
+def shingle_set_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Group of documents that share most of their word pairs, for every document."""
+    return near_duplicate_sets(_table(spark, base, "documents"), shingle_words=2)
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words belong together, best first."""
+    return find_collocations(_table(spark, base, "documents"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return audit_filters(_table(spark, base, "documents"), F.col("source"), _table(spark, base, "labels"))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import string
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from kitmetrics.session import checkpoint_dir
 
 #: Bytes of text that one step works on; a longer text is a step of its own.
 STEP_BYTES = 4_000_000
@@ -69,3 +73,14 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     total = np.concatenate([np.zeros((1, *values.shape[1:]), np.float64),
                             np.cumsum(values, axis=0, dtype=np.float64)])
     return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read again.
+
+    Unlike a checkpoint, a table brings no constraints along, and in a loop of joins
+    these grow until planning takes longer than the work.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
