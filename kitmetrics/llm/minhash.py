@@ -191,7 +191,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words
         "node", "digest", F.col("first_id").alias("id"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
         met, F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "digest", "text")
-    sets = texts.mapInArrow(run, "node long, shingles array<long>")
+    sets = stored(texts.mapInArrow(run, "node long, shingles array<long>"))
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
     return pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b").where(
