@@ -267,3 +267,45 @@ select week, entity, slot, gross,
   case when gross = 0 then 0 else 100 * (1 - cost / gross) end as margin_pct, rk::int as rank
 from r where rk <= 5
 """
+
+
+def margin_subtotals(box_recipes: DataFrame) -> DataFrame:
+    """Order margin per week at every combination of entity, product type and primary tag.
+
+    ``level`` names the columns that a row is grouped by, or is ``total``, and tells a NULL
+    type or tag from a subtotal. All levels come from one pass over the finest groups.
+    """
+    columns = ["entity", "product_type", "primary_tag"]
+    measures = {"boxes": "box_count", "kits": "kit_count", "gross": GROSS, "net": NET, "cost": COST}
+    finest = unique_lines(box_recipes).groupBy("week", *columns).agg(
+        *(sum0(c).alias(name) for name, c in measures.items()))
+    subsets = [[c for i, c in enumerate(columns) if n >> i & 1] for n in range(1 << len(columns))]
+    levels = finest.groupingSets([["week", *x] for x in subsets], "week", *columns).agg(
+        F.concat_ws("+", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in columns)).alias("level"),
+        *(F.sum(name).alias(name) for name in measures))
+    return levels.select(
+        "week", F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *columns,
+        F.col("boxes").cast("long").alias("boxes"), F.col("kits").cast("long").alias("kits"),
+        *(F.col(c).cast("double").alias(c) for c in ("gross", "net", "cost")),
+        margin_pct("cost", "gross").alias("gross_margin_pct"),
+        margin_pct("cost", "net").alias("net_margin_pct"))
+
+
+MARGIN_SUBTOTALS_SQL = """
+with lines as (select distinct * from box_recipes),
+sums as (
+    select week, entity, product_type, primary_tag,
+           concat_ws('+', case when grouping(entity) = 0 then 'entity' end,
+                     case when grouping(product_type) = 0 then 'product_type' end,
+                     case when grouping(primary_tag) = 0 then 'primary_tag' end) as level,
+           sum(box_count)::bigint as boxes, sum(kit_count)::bigint as kits,
+           coalesce(sum(total_gross_revenue_excl_sales_tax), 0)::double as gross,
+           coalesce(sum(total_net_revenue_excl_sales_tax), 0)::double as net,
+           coalesce(sum(total_direct_costs), 0)::double as cost
+    from lines group by week, cube (entity, product_type, primary_tag))
+select week, case when level = '' then 'total' else level end as level, entity, product_type, primary_tag,
+       boxes, kits, gross, net, cost,
+       case when gross = 0 then 0 else 100 * (1 - cost / gross) end as gross_margin_pct,
+       case when net = 0 then 0 else 100 * (1 - cost / net) end as net_margin_pct
+from sums
+"""

@@ -180,3 +180,31 @@ select *, case when total_sales = 0 and total_cogs = 0 then 0
                when total_sales = 0 then null else total_cogs / total_sales end as cogs_per_sales
 from a order by total_sales desc
 """
+
+
+def slot_headings(slot_sales: DataFrame) -> DataFrame:
+    """The heading above a slot's sales detail: slot, title, recipe family and primary tag.
+
+    All labels come from the slot's first row by dc, size, title, family and tag, NULLs last.
+    """
+    labels = ["title", "recipe_family", "primary_tag"]
+    order = [x for c in ["dc", "recipe_size", *labels] for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    first = slot_sales.groupBy("version", "week", "entity", "slot").agg(F.min(F.struct(*order)).alias("first"))
+    shown = [F.coalesce(c, F.lit("")) for c in labels]
+    return first.select("version", "week", "entity", "slot", *(f"first.{c}" for c in labels)).withColumn(
+        "heading", F.concat(F.col("slot").cast("string"), F.lit(" : "), shown[0], F.lit(" | "), shown[1],
+                            F.lit(" | "), shown[2]))
+
+
+SLOT_HEADINGS_SQL = """
+with ranked as (
+    select *, row_number() over (
+        partition by version, week, entity, slot
+        order by dc nulls last, recipe_size nulls last, title nulls last, recipe_family nulls last,
+                 primary_tag nulls last) as place
+    from slot_sales)
+select version, week, entity, slot, title, recipe_family, primary_tag,
+       slot || ' : ' || coalesce(title, '') || ' | ' || coalesce(recipe_family, '') || ' | '
+           || coalesce(primary_tag, '') as heading
+from ranked where place = 1
+"""

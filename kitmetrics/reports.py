@@ -29,11 +29,12 @@ from kitmetrics.plans import (
     menu,
     production,
     purchasing,
+    timing,
 )
 from kitmetrics.session import output_dir
 from kitmetrics.sources import ingest
 from kitmetrics.sources.tables import load, table_path
-from kitmetrics.streaming import totals
+from kitmetrics.streaming import hourly, totals
 
 
 def _t(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -497,3 +498,33 @@ def supplier_sku_components(spark: SparkSession, base: str) -> DataFrame:
 
 def kit_forecast_model(spark: SparkSession, base: str) -> DataFrame:
     return kit_model.kit_forecast_model(*_t(spark, base, "forecast_lines", "slot_orders"))
+
+
+# What was known, open or late at a moment
+def forecast_known_at_order(spark: SparkSession, base: str) -> DataFrame:
+    return timing.forecast_known_at_order(*_t(spark, base, "order_boxes", "forecast_lines"))
+
+
+def orders_during_price_issues(spark: SparkSession, base: str) -> DataFrame:
+    return timing.orders_during_price_issues(*_t(spark, base, "forecast_issues", "order_boxes"))
+
+
+def late_load_bursts(spark: SparkSession, base: str) -> DataFrame:
+    return timing.late_load_bursts(*_t(spark, base, "forecast_lines", "box_recipes", "week_calendar"))
+
+
+def box_revenue_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    return timing.box_revenue_percentiles(*_t(spark, base, "order_boxes"))
+
+
+def margin_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    return margin.margin_subtotals(*_t(spark, base, "box_recipes"))
+
+
+def slot_headings(spark: SparkSession, base: str) -> DataFrame:
+    return menu.slot_headings(*_t(spark, base, "slot_sales"))
+
+
+def hourly_orders_stream(spark: SparkSession, base: str) -> DataFrame:
+    out = _out(spark, base, "hourly_orders_stream")
+    return hourly.hourly_orders_stream(spark, table_path(base, "order_boxes"), out, f"{out}/checkpoint")
