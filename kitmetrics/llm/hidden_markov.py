@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from kitmetrics.llm.text import LOWER, recoded, sums, text_steps, words
 from kitmetrics.session import checkpoint_dir
 
-#: A word that makes up this share of all words is common: its count goes to every task, the
+#: A word that makes up this share of all training words is common: its count goes to every task, the
 #: others' are joined. So there are at most a million common words, however large the corpus.
 COMMON_SHARE = 1e-6
 #: Words with a symbol of their own. Then follow the end of a text and one symbol per last byte.
@@ -145,7 +145,7 @@ def train(encoded: DataFrame, rounds: int = 2, sample_rounds: int = 15) -> Model
 
 
 def word_counts(docs: DataFrame, training: Column) -> DataFrame:
-    """(word, uses, count) per word: how often all texts use it, and the training texts."""
+    """(word, count) per word of any text: how often the training texts use it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_steps(batches):
             bounds, tokens = words(recoded(batch["text"], LOWER))
@@ -153,12 +153,10 @@ def word_counts(docs: DataFrame, training: Column) -> DataFrame:
             codes, size = coded.indices.to_numpy(), len(coded.dictionary)
             learnt = np.repeat(batch["training"].to_numpy(zero_copy_only=False), np.diff(bounds))
             yield pa.record_batch(
-                [coded.dictionary, pa.array(np.bincount(codes, minlength=size)),
-                 pa.array(np.bincount(codes[learnt], minlength=size))], ["word", "uses", "count"])
+                [coded.dictionary, pa.array(np.bincount(codes[learnt], minlength=size))], ["word", "count"])
 
     return docs.select("text", training.alias("training")).mapInArrow(
-        run, "word string, uses long, count long",
-    ).groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
+        run, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -175,11 +173,11 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text",
                        F.coalesce(training, F.lit(False)).alias("training"))
     counts = word_counts(docs, F.col("training")).checkpoint()
-    uses = counts.agg(F.coalesce(F.sum("uses"), F.lit(0))).first()[0]
-    common = counts.where(F.col("uses") >= COMMON_SHARE * uses).toArrow().sort_by(
-        [("uses", "descending"), ("word", "ascending")]).combine_chunks()
     texts = docs.where("training").count()
     known = counts.where("count > 0")
+    uses = known.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    common = known.where(F.col("count") >= COMMON_SHARE * uses).toArrow().sort_by(
+        [("count", "descending"), ("word", "ascending")]).combine_chunks()
     size = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     n_train, floor = size[0] + texts, size[0] + texts + size[1] + (texts > 0) + 1
     vocabulary = common["word"].combine_chunks().cast(pa.string())

@@ -364,3 +364,14 @@ def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     none = docs.where("doc_id < 0")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, str(tmp_path)).count() == 0
+
+
+def test_held_out_texts_teach_the_language_model_nothing(spark):
+    texts = [f"the {a} saw the {b} by the river {i % 5}" for i, (a, b) in enumerate(
+        [("cat", "dog"), ("dog", "bird"), ("bird", "cat")] * 10)]
+
+    def scores(held_out):
+        found = hidden_markov.score_texts(documents(spark, [*texts, held_out]), F.col("doc_id") < len(texts))
+        return {i: (x.n_known, x.base_score, x.score) for i, x in by_id(found).items() if i < len(texts)}
+
+    assert scores("new words " * 50) == scores("river bird")
