@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from kitmetrics.plans import allocation, boxcount, budget, cpk, forecast, margin, menu, production
 from kitmetrics.session import checkpoint_dir, output_dir
-from kitmetrics.sinks import read_table, rows_per_week, write_table
+from kitmetrics.sinks import (
+    clear_partitions,
+    partition_columns,
+    read_table,
+    rows_per_week,
+    table_exists,
+    write_table,
+)
 from kitmetrics.sources.tables import load
 
 
@@ -178,6 +185,10 @@ def cost_allocation_job(spark: SparkSession, base: str, out_dir: str | None = No
         return df if weeks is None else df.where(F.col("week").isin(*weeks))
 
     def stored(df: DataFrame, name: str) -> DataFrame:
+        if weeks is not None and table_exists(spark, f"{out}/{name}"):
+            # a partition that has no rows left would otherwise keep its old ones
+            old = chosen(read_table(spark, f"{out}/{name}", df.schema))
+            clear_partitions(spark, f"{out}/{name}", old.select(*partition_columns(df)).distinct(), df.schema)
         write_table(df, f"{out}/{name}", whole=weeks is None)
         return chosen(read_table(spark, f"{out}/{name}", df.schema))
 

@@ -33,8 +33,11 @@ REVIEW_WEEKS = ("2025-W20", "2025-W28")
 
 
 def unique_lines(box_recipes: DataFrame) -> DataFrame:
-    """One row per recipe line id (repeated loads are identical copies)."""
-    return dedupe_by_key(box_recipes, "recipe_line_id")
+    """One row per recipe line id (repeated loads are identical copies).
+
+    Week and entity are part of the key so that a filter on them reaches the scan.
+    """
+    return dedupe_by_key(box_recipes, ["recipe_line_id", "week", "entity"])
 
 
 def order_margin_lines(box_recipes: DataFrame) -> DataFrame:
@@ -279,12 +282,13 @@ def margin_subtotals(box_recipes: DataFrame) -> DataFrame:
     measures = {"boxes": "box_count", "kits": "kit_count", "gross": GROSS, "net": NET, "cost": COST}
     finest = unique_lines(box_recipes).groupBy("week", *columns).agg(
         *(sum0(c).alias(name) for name, c in measures.items()))
-    subsets = [[c for i, c in enumerate(columns) if n >> i & 1] for n in range(1 << len(columns))]
-    levels = finest.groupingSets([["week", *x] for x in subsets], "week", *columns).agg(
-        F.concat_ws("+", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in columns)).alias("level"),
+    names = ["+".join(c for i, c in enumerate(columns) if n >> i & 1) or "total" for n in range(1 << len(columns))]
+    # exploded rather than by grouping sets, which a filter on the week can't pass
+    levels = finest.withColumn("level", F.explode(F.array(*map(F.lit, names)))).groupBy(
+        "week", "level", *(F.when(F.contains("level", F.lit(c)), F.col(c)).alias(c) for c in columns)).agg(
         *(F.sum(name).alias(name) for name in measures))
     return levels.select(
-        "week", F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *columns,
+        "week", "level", *columns,
         F.col("boxes").cast("long").alias("boxes"), F.col("kits").cast("long").alias("kits"),
         *(F.col(c).cast("double").alias(c) for c in ("gross", "net", "cost")),
         margin_pct("cost", "gross").alias("gross_margin_pct"),

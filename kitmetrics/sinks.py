@@ -7,7 +7,8 @@ some partitions replaces exactly those, by dynamic partition overwrite.
 Merges and upserts read the partitions that they replace. The merged rows are
 first written beside the table, in ``<table>_staged``, and then over the
 partitions. If a run stops in between, the next one writes the staged rows again
-before it does anything else, so no row is lost. A partition that loses its last
+before it does anything else, so no row is lost. Rows of a stop while staging are
+left out: the table was not touched yet. A partition that loses its last
 row keeps one row marked as removed, which ``read_table`` leaves out.
 """
 
@@ -27,6 +28,11 @@ def partition_columns(df: DataFrame) -> list[str]:
     return [c for c in ("week", "entity") if c in df.columns]
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder with data files or partitions in it."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -74,7 +80,8 @@ def finish_replacement(spark: SparkSession, path: str, partition_by: Sequence[st
                        schema: StructType) -> None:
     """Write the staged rows of a replacement over their partitions, if there are any."""
     staged = f"{path}_staged"
-    if not table_exists(spark, staged):
+    # without this file the run stopped while it staged, and the table still has all its rows
+    if not table_exists(spark, staged) or not _exists(spark, f"{staged}/_SUCCESS"):
         return
     rows = spark.read.schema(_marked(schema)).parquet(staged)
     if not rows.isEmpty():

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kitmetrics.sinks import latest_per_key, merge_distinct, read_table, upsert, write_table
 from kitmetrics.sources.schemas import BOX_RECIPES, COST_UPLOADS, FORECAST_LINES
@@ -51,6 +52,9 @@ def forecast_line_is_valid() -> Column:
     )
 
 
+VERSION_LABEL = "version_label"
+
+
 def ingest_forecast_lines(spark: SparkSession, source: str, table: str, quarantine: str) -> DataFrame:
     """Load forecast lines into ``table`` (partitioned by version and week).
 
@@ -60,7 +64,10 @@ def ingest_forecast_lines(spark: SparkSession, source: str, table: str, quaranti
     """
     raw = spark.read.schema(FORECAST_LINES).parquet(source)
     valid = split_valid(raw, forecast_line_is_valid(), quarantine)
-    merge_distinct(spark, valid, table, ["version", "week"], FORECAST_LINES)
+    # a folder name can't hold an empty version, so partitions go by a label that never is
+    labelled = valid.withColumn(VERSION_LABEL, F.concat(F.lit("version "), "version"))
+    merge_distinct(spark, labelled, table, [VERSION_LABEL, "week"],
+                   StructType([*FORECAST_LINES.fields]).add(VERSION_LABEL, "string"))
     return read_table(spark, table, FORECAST_LINES)
 
 

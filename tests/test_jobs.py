@@ -6,6 +6,7 @@ import os
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 from conftest import frame, rows_of
 
 from kitmetrics import sinks
@@ -223,3 +224,34 @@ def test_finance_jobs_write_the_same_tables_again(spark, base, tmp_path):
     unpriced = spark.read.parquet(str(tmp_path / "missing_prices" / "unpriced_lines"))
     assert lines.where("sku_unit_cost is null").count() == unpriced.count()
     assert "2025-M03" in spark.read.parquet(str(tmp_path / "budget_matrices" / "tag_cost_by_month")).columns
+
+
+def test_rows_staged_before_a_stop_are_left_out(spark, tmp_path):
+    source, table = str(tmp_path / "lines"), str(tmp_path / "t")
+    key = {"entity": "AU", "slot": 1, "recipe_size": 2, "week": "2025-W20"}
+    rows = [key | {"version": v, "sku_code": f"S{i}"} for v in ("v3", "") for i in range(3)]
+    frame(spark, "forecast_lines", rows).write.parquet(source)
+    args = (table, str(tmp_path / "q"))
+    first = rows_of(ingest.ingest_forecast_lines(spark, source, *args), "version", "sku_code")
+    assert first == sorted((r["version"], r["sku_code"]) for r in rows)
+    # a stop while staging leaves some files and no mark of success
+    part = spark.read.parquet(table).limit(1)
+    part.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").mode("overwrite").parquet(
+        f"{table}_staged")
+    more = str(tmp_path / "more")
+    frame(spark, "forecast_lines", [key | {"version": "", "sku_code": "S9"}]).write.parquet(more)
+    found = rows_of(ingest.ingest_forecast_lines(spark, more, *args), "version", "sku_code")
+    assert found == sorted([*first, ("", "S9")])
+
+
+def test_cost_allocation_of_chosen_weeks_forgets_costs_that_are_gone(spark, base, tmp_path):
+    folder, out = tmp_path / "in", str(tmp_path / "out")
+    for name in ("box_recipes", "order_boxes", "cost_uploads"):
+        load(spark, base, name).write.parquet(str(folder / f"{name}.parquet"))
+    review.cost_allocation_job(spark, str(folder), out)
+    week = spark.read.parquet(f"{out}/cost_allocation/kit_unit_cost").first().week
+    load(spark, base, "cost_uploads").where(F.col("week") != week).write.mode("overwrite").parquet(
+        str(folder / "cost_uploads.parquet"))
+    partly = rows_of(review.cost_allocation_job(spark, str(folder), out, [week]))
+    whole = review.cost_allocation_job(spark, str(folder), str(tmp_path / "whole"))
+    assert partly == rows_of(whole.where(F.col("week") == week))

@@ -82,6 +82,14 @@ def test_filters_and_columns_reach_the_scan(spark, base):
     assert "loaded_at" not in scan and "sku_code" not in scan
 
 
+@pytest.mark.parametrize("report", [
+    margin.order_margin_lines, margin.margin_kpis, margin.margin_by_type, margin.margin_by_tag,
+    margin.margin_subtotals])
+def test_a_week_filter_on_margins_reaches_the_scan(spark, base, report):
+    plan = _plan(report(load(spark, base, "box_recipes")).where("week = '2025-W20'"))
+    assert "EqualTo(week,2025-W20)" in plan
+
+
 def test_weeks_without_orders_are_predicted_and_not_held_out(spark):
     orders = [dict(week=f"2025-W{w}", entity="AU", dc="Sydney", slot=s, recipe_family="classic",
                    box_plan="plan", number_of_recipes=3, box_size=2, kit_count=10 * s + w)
