@@ -16,9 +16,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kitmetrics.llm import hidden_markov, personal_data, phrase_index, pieces, simhash, toxicity, warc
+from kitmetrics.llm import hidden_markov, passages, personal_data, phrase_index, pieces, simhash, toxicity, warc
 from kitmetrics.llm.exact_copies import exact_duplicate_groups
-from kitmetrics.llm.passages import without_repeated_passages
 from kitmetrics.llm.site_lines import without_site_lines
 
 LONG = " ".join(f"word{i % 97}" for i in range(20_000))
@@ -102,39 +101,46 @@ def test_site_lines(spark):
     assert texts[2][start:stop] == "Shared  Footer"
 
 
-def test_repeated_passages_keep_the_first_place(spark):
-    passage = " ".join(f"This is made up sentence number {i} of many." for i in range(8))
-    texts = [None, "", f"Start here. {passage} An end of the first.", f"Other words. {passage}\nAnd more.",
-             "This is made up sentence number 1 of many.", passage.upper()]
-    found = by_id(without_repeated_passages(documents(spark, texts)))
-    assert [found[i]["text"] for i in (0, 1, 2, 4)] == [texts[i] for i in (0, 1, 2, 4)]
-    assert found[3]["text"] == "Other words.\nAnd more."
-    assert found[5]["text"] == ""
-    start, stop = found[3]["removed"]
-    assert texts[3][start:stop].strip() == passage
-
-
-def test_repeated_passages_match_all_windows(spark):
+def test_repeated_lines_keep_the_first_place(spark, monkeypatch):
+    monkeypatch.setattr(passages, "FREQUENT_SHARE", 0.05)
     random = np.random.default_rng(0)
-    fresh = [[f"w{x}" for x in random.integers(0, 10**6, 150)] for _ in range(12)]
-    texts = [list(x) for x in fresh]
-    for i in range(1, 12):
-        for _ in range(2):
-            source, size = texts[random.integers(0, i)], int(random.integers(15, 70))
-            at, to = int(random.integers(0, len(source) - size)), int(random.integers(0, 150))
-            texts[i][to:to] = source[at:at + size]
-    texts += [["WORD!!"] * 155, ["Word!!"] * 90, "a b".split() * 40]
-    met, expected = {}, []
-    for i, words in enumerate(texts):
-        gone = set()
-        for k in range(len(words) - 24):
-            doc, first = met.setdefault(" ".join(words[k:k + 25]).lower(), (i, k))
-            if (doc, first) != (i, k):
-                gone.update(range(max(k, first + 25) if doc == i else k, k + 25))
-        expected.append([x for k, x in enumerate(words) if k not in gone])
-    found = by_id(without_repeated_passages(documents(spark, [" ".join(x) for x in texts])))
-    assert [found[i]["text"].split() for i in range(len(texts))] == expected
-    assert expected[12:] == [["WORD!!"] * 25, [], "a b".split() * 12 + ["a"]]
+    known = ["Home", "a  b", "The Same line of many texts", "odd\tone", "", " ", *(f"line number {i}" for i in range(40))]
+    texts = [None, "", *("\n".join(random.choice(known, 6)) for _ in range(40)), "A B\nhome\nlast"]
+    met, expected = set(), []
+    for text in texts:
+        kept = []
+        for line in (text or "").split("\n"):
+            words = tuple(line.lower().split())
+            kept += words if words not in met else ()
+            met.add(words)
+        expected.append(kept)
+    found = by_id(passages.without_repeated_passages(documents(spark, texts)))
+    assert [(found[i]["text"] or "").lower().split() for i in range(len(texts))] == expected
+    assert found[0]["text"] is None
+
+
+def test_repeated_passages_within_lines(spark):
+    random = np.random.default_rng(0)
+
+    def fresh(size):
+        return [f"w{x}" for x in random.integers(0, 10**6, size)]
+
+    copied = [fresh(60) for _ in range(50)]
+    first = [" ".join([*fresh(80), *x, *fresh(50)]) for x in copied]
+    later = [" ".join([*fresh(70), *x, *fresh(90)]) for x in copied]
+    texts = [*first, *later, " ".join(["WORD!!"] * 155), " ".join(["Word!!"] * 90), later[0].upper()]
+    found = by_id(passages.without_repeated_passages(documents(spark, texts)))
+    assert all(found[i]["removed"] is None for i in range(50))
+    shares = []
+    for i, passage in enumerate(copied):
+        start, stop = found[50 + i]["removed"]
+        gone = later[i][start:stop].split()
+        assert " ".join(gone) in " ".join(passage)
+        shares.append(len(gone) / 60)
+    assert min(shares) > 0.4 and np.mean(shares) > 0.75
+    assert len(found[100]["text"].split()) == 40 + 155 % 40
+    assert len(found[101]["text"].split()) == 90 % 40
+    assert found[102]["text"] == ""
 
 
 @pytest.mark.parametrize("block", [2, 100])
@@ -296,7 +302,7 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
     for found in (exact_duplicate_groups(none), simhash.near_duplicate_groups(none),
-                  without_site_lines(none, F.col("source")), without_repeated_passages(none),
+                  without_site_lines(none, F.col("source")), passages.without_repeated_passages(none),
                   phrase_index.benchmark_matches(none, items), personal_data.find_personal_data(none),
                   pieces.encode_documents(none, vocabulary()), toxicity.score_toxicity(none, labels),
                   hidden_markov.score_texts(none, F.lit(True))):
@@ -310,15 +316,16 @@ def test_words_between_texts_stay_apart():
 
 def test_missing_and_repeated_ids(spark):
     passage = " ".join(f"This is made up sentence number {i} of many." for i in range(8))
-    rows = [(None, passage), (1, f"First. {passage}"), (1, f"First. {passage}"), (2, f"Second. {passage}"), (None, None)]
+    rows = [(None, passage), (1, f"First.\n{passage}"), (1, f"First.\n{passage}"), (1, f"Same id.\n{passage}"),
+            (2, f"Second.\n{passage}"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = [(x.doc_id, x.text) for x in without_repeated_passages(docs).collect()]
-    assert sorted(found, key=str) == sorted([*rows[:3], (2, "Second."), rows[4]], key=str)
+    found = [(x.doc_id, x.text) for x in passages.without_repeated_passages(docs).collect()]
+    assert sorted(found, key=str) == sorted([(None, ""), *rows[1:4], (2, "Second.\n"), rows[5]], key=str)
     items = spark.createDataFrame([(None, "of many this is"), (7, "sentence number 3 of"), (7, "sentence number 3 of")],
                                   "item_id long, text string")
     matches = phrase_index.benchmark_matches(docs, items, 4).collect()
-    assert sorted(x["items"] for x in matches) == [[], [7], [7], [7], [7]]
-    assert sorted(len(x["hits"]) for x in matches) == [0, *[7 * 4 + 3] * 4]
+    assert sorted(x["items"] for x in matches) == [[], *[[7]] * 5]
+    assert sorted(len(x["hits"]) for x in matches) == [0, *[7 * 4 + 3] * 5]
 
 
 def test_one_of_many_copies_keeps_its_text(spark):
