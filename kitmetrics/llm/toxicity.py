@@ -215,20 +215,23 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 120, size: int = 384,
     return Network(*weights), vocabulary
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 4000) -> DataFrame:
-    """(doc_id, score, predicted) per document; ``predicted`` is 1 from a score of 0.5.
+def toxicity_model(docs: DataFrame, labelled: DataFrame, max_labelled: int = 4000) -> tuple[Network, pa.Array]:
+    """The network and its vocabulary, learnt from ``labelled`` (doc_id, toxic) joined to ``docs``.
 
-    The network learns from ``labelled`` (doc_id, toxic), joined to ``docs``: from
-    ``max_labelled`` of its rows, in the order of a hash of their id, if there are
-    more. Rows with a null label don't count. Empty and null texts get the score of
-    a window without words; without labels every score is low.
+    If there are more than ``max_labelled`` labels, that many are used, in the order of
+    a hash of their id. Rows with a null label don't count.
     """
     labels = labelled.select(F.col("doc_id").cast("long"), "toxic").dropna().orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     sample = docs.select(F.col("doc_id").cast("long"), "text").join(
         F.broadcast(labels), "doc_id").orderBy("doc_id").toArrow().combine_chunks()
     texts = pa.concat_arrays([x.cast(pa.string()) for x in sample["text"].chunks] or [pa.array([""])[:0]])
-    net, vocabulary = train(texts, sample["toxic"].to_numpy())
+    return train(texts, sample["toxic"].to_numpy())
+
+
+def score_with(docs: DataFrame, model: tuple[Network, pa.Array]) -> DataFrame:
+    """(doc_id, score, predicted) per document; ``predicted`` is 1 from a score of 0.5."""
+    net, vocabulary = model
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_steps(batches):
@@ -242,3 +245,12 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 400
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, score double, predicted int")
+
+
+def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 4000) -> DataFrame:
+    """(doc_id, score, predicted) per document, by a network that learns from ``labelled``.
+
+    Empty and null texts get the score of a window without words; without labels every
+    score is low.
+    """
+    return score_with(docs, toxicity_model(docs, labelled, max_labelled))

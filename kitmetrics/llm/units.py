@@ -9,35 +9,55 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitmetrics.llm.text import text_steps
+from kitmetrics.llm.text import LOWER, recoded, text_steps, words
 
-LINES = r"[^\n]+"
+LINES = re.compile(r"[^\n]+")
 
-UNIT_SCHEMA = ("doc_id long, site string, start int, stop int, words int, digest binary, "
-               "first boolean")
+UNIT_SCHEMA = ("doc_id long, text_key long, site string, start int, stop int, digest binary, "
+               "first boolean, sample long")
 
 
-def text_units(docs: DataFrame, pattern: str, site: Column | None = None) -> DataFrame:
-    """A row per unit that has words: place, words and digest.
+def text_samples(texts: pa.Array) -> np.ndarray:
+    """The lowest hash of three words in a row of each text; near copies mostly share it."""
+    bounds, found = words(recoded(texts, LOWER))
+    coded = found.dictionary_encode()
+    known = np.array([xxhash.xxh3_64_intdigest(x.encode()) for x in coded.dictionary.to_pylist()], np.uint64)
+    hashes = np.concatenate([known[coded.indices.to_numpy()], np.zeros(2, np.uint64)])
+    runs = hashes[:-2]
+    for later in (hashes[1:-1], hashes[2:]):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + later
+        runs = runs ^ (runs >> np.uint64(29))
+    lowest = np.zeros(len(texts), np.int64)
+    # The last two runs of a text reach into the next one, so only shorter texts keep theirs.
+    for row, (start, stop) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+        if stop > start:
+            lowest[row] = runs[start:max(start + 1, stop - 2)].min().astype(np.int64)
+    return lowest
 
-    ``site`` is handed on with each unit (empty if null or not given), and
-    ``first`` marks a digest's first unit within its document.
+
+def text_units(docs: DataFrame, site: Column, samples: bool = False) -> DataFrame:
+    """A row per line that has words: its text, place and digest.
+
+    A text is known by its ``doc_id`` and ``text_key``. ``site`` is handed on with each
+    line (empty if null), ``first`` marks a digest's first line within its text, and
+    ``sample`` is the text's sample, or zero unless ``samples`` are wanted.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, digest = re.compile(pattern).finditer, xxhash.xxh3_128_digest
+        digest = xxhash.xxh3_128_digest
         for batch in text_steps(batches):
             rows: list[int] = []
-            columns: tuple[list, ...] = ([], [], [], [], [])
-            starts, stops, counts, digests, firsts = columns
+            columns: tuple[list, ...] = ([], [], [], [])
+            starts, stops, digests, firsts = columns
             for row, text in enumerate(batch["text"].to_pylist()):
                 met = set()
-                for unit in find(text or ""):
+                for unit in LINES.finditer(text or ""):
                     found = unit[0].lower().split()
                     if not found:
                         continue
@@ -45,26 +65,20 @@ def text_units(docs: DataFrame, pattern: str, site: Column | None = None) -> Dat
                     rows.append(row)
                     starts.append(unit.start())
                     stops.append(unit.end())
-                    counts.append(len(found))
                     digests.append(key)
                     firsts.append(key not in met)
                     met.add(key)
-            owners = batch.select(["doc_id", "site"]).take(pa.array(rows, pa.int32()))
+            sample = text_samples(batch["text"]) if samples else np.zeros(len(batch), np.int64)
+            owners = batch.select(["doc_id", "text_key", "site"]).take(pa.array(rows, pa.int32()))
             yield pa.record_batch(
-                [*owners.columns, *(pa.array(x, pa.int32()) for x in columns[:3]),
-                 pa.array(digests, pa.binary()), pa.array(firsts, pa.bool_())],
-                ["doc_id", "site", "start", "stop", "words", "digest", "first"])
+                [*owners.columns, pa.array(starts, pa.int32()), pa.array(stops, pa.int32()),
+                 pa.array(digests, pa.binary()), pa.array(firsts, pa.bool_()),
+                 pa.array(sample[np.array(rows, np.int64)])],
+                ["doc_id", "text_key", "site", "start", "stop", "digest", "first", "sample"])
 
     return docs.select(
-        F.col("doc_id").cast("long"), "text",
-        F.coalesce(F.lit("") if site is None else site.cast("string"), F.lit("")).alias("site"),
-    ).mapInArrow(run, UNIT_SCHEMA)
-
-
-def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and the ``spans`` of the same ``doc_id``, or null without any."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.join(spans.select("doc_id", "spans"), "doc_id", "left")
+        F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"),
+        F.coalesce(site.cast("string"), F.lit("")).alias("site")).mapInArrow(run, UNIT_SCHEMA)
 
 
 def cut(text: Column, spans: Column) -> Column:

@@ -101,6 +101,22 @@ def test_site_lines(spark):
     assert texts[2][start:stop] == "Shared  Footer"
 
 
+def test_lines_of_small_sites_and_of_texts_that_share_an_id(spark):
+    rows = [(1, "small", f"One {i}\nFooter") for i in range(3)] + [(None, "pair", f"{i}\nSame") for i in range(2)]
+    rows += [(i, "large", f"Text {i}\n{'Chance' if i < 4 else i}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = sorted(x.text for x in without_site_lines(docs, F.col("source")).collect())
+    assert found == sorted(["One 0\n", "One 1\n", "One 2\n", "0\n", "1\n", *(x[2] for x in rows[5:])])
+
+
+def test_sites_that_are_mostly_navigation_lose_it(spark):
+    menu = "\n".join(f"Made up menu entry number {i}" for i in range(6))
+    texts = [f"{menu}\nPage {i} on w{i * 7919}" for i in range(200)]
+    docs = documents(spark, texts).withColumn("n_chars", F.char_length("text"))
+    found = by_id(corpus_pipeline.drop_site_lines(spark, docs, ""))
+    assert [found[i]["text"] for i in range(200)] == [f"Page {i} on w{i * 7919}" for i in range(200)]
+
+
 def test_repeated_lines_keep_the_first_place(spark, monkeypatch):
     monkeypatch.setattr(passages, "FREQUENT_SHARE", 0.05)
     random = np.random.default_rng(0)
@@ -347,7 +363,7 @@ def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     texts = [f"{t} you grumbleface {t}" if i % 3 == 0 else t for i, t in enumerate(texts)]
     leaked = " ".join(f"question{i}" for i in range(12))
     rows = [(i, f"{t}\nShared footer" if i % 2 else t) for i, t in enumerate(texts)]
-    rows += [(1, rows[1][1]), (None, texts[1]), (201, rows[1][1]), (202, f"{texts[4][:200]} {leaked}"), (203, None), (204, "")]
+    rows += [(1, rows[1][1]), (1, texts[7][::-1]), (None, texts[1]), (None, texts[8][::-1]), (201, rows[1][1]), (202, f"{texts[4][:200]} {leaked}"), (203, None), (204, "")]
     docs = spark.createDataFrame([(i, t, None, None, len(t or ""), i) for i, t in rows],
                                  "doc_id long, text string, lang string, source string, n_chars long, removed long")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
@@ -359,13 +375,14 @@ def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
         stage(spark, kept, str(tmp_path)).write.parquet(str(tmp_path / str(i)))
         kept = spark.read.parquet(str(tmp_path / str(i)))
-        ids.append(sorted(x.doc_id for x in kept.select("doc_id").collect()))
+        ids.append(sorted(-1 if x.doc_id is None else x.doc_id for x in kept.select("doc_id").collect()))
         assert i == 4 or kept.columns == docs.columns
     assert np.mean([(i in ids[0]) == (i % 3 > 0) for i in range(200)]) > 0.95
-    assert ids[0].count(1) == 2 and {201, 202, 203, 204} < set(ids[0])
+    assert ids[0].count(1) == 3 and ids[0].count(-1) == 2 and {201, 202, 203, 204} < set(ids[0])
     assert ids[1] == ids[0]
-    assert ids[2] == sorted({*ids[0]} - {201, 204})
-    assert ids[3] == ids[4] == sorted({*ids[2]} - {202})
+    assert ids[2].count(1) == 2 and ids[2].count(-1) == 1
+    assert {*ids[2]} == {*ids[0]} - {201, 204}
+    assert ids[3] == ids[4] == [x for x in ids[2] if x != 202]
     lines = spark.read.parquet(str(tmp_path / "1"))
     assert lines.where("text like '%footer%' or n_chars != char_length(text)").count() == 0
     none = docs.where("doc_id < 0")
