@@ -5,8 +5,9 @@ of each group of near duplicates, and documents with benchmark passages. What st
 is encoded as SentencePiece ids. ``STAGES`` can also be run one by one: each stage
 takes the documents that the one before it kept.
 
-Stages know documents by their ``doc_id``. A row without one goes, and of rows with
-the same one the near-duplicate stage keeps a single row.
+Stages decide by the text, so ids may be missing or repeated: equal texts share their
+fate, and different texts with one id don't. Of equal rows and of near duplicates, the
+row with the smallest id stays.
 """
 
 from __future__ import annotations
@@ -20,17 +21,27 @@ from kitmetrics.llm.phrase_index import benchmark_matches
 from kitmetrics.llm.pieces import encode_documents, load_vocabulary
 from kitmetrics.llm.queries import vocabulary_file
 from kitmetrics.llm.simhash import near_duplicate_groups
-from kitmetrics.llm.site_lines import without_site_lines
-from kitmetrics.llm.toxicity import score_toxicity
+from kitmetrics.llm.site_lines import same_text, site_line_spans
+from kitmetrics.llm.toxicity import score_with, toxicity_model
 from kitmetrics.llm.units import cut
 from kitmetrics.session import checkpoint_dir
 from kitmetrics.sources.tables import table_path
 
 
+def texts_of(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of the text as ``doc_id``."""
+    return docs.select(F.xxhash64("text").alias("doc_id"), "text")
+
+
+def without_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without the texts whose hashes are the ``doc_id`` of ``found``."""
+    return docs.join(found, F.xxhash64(docs["text"]) == found["doc_id"], "left_anti")
+
+
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from the labels, doesn't reject."""
-    scores = score_toxicity(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return docs.where("doc_id is not null").join(scores.where("predicted = 1"), "doc_id", "left_anti")
+    model = toxicity_model(docs, spark.read.parquet(table_path(sf_dir, "labels")))
+    return without_texts(docs, score_with(texts_of(docs), model).where("predicted = 1"))
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,23 +49,28 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Copies keep their text here; the next stage keeps one of them.
     """
-    removed = without_site_lines(docs, F.col("source"), spare_copies=True).where("removed is not null").select(
-        "doc_id", F.col("removed").alias("_removed")).dropDuplicates(["doc_id"])
-    return docs.where("doc_id is not null").join(removed, "doc_id", "left").withColumn(
-        "text", cut(F.col("text"), F.col("_removed"))).withColumn(
-        "n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    spans = site_line_spans(docs, docs["source"], spare_copies=True)
+    text = cut(docs["text"], spans["removed"])
+    changed = {"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)}
+    return docs.join(spans, same_text(docs, spans), "left").select(
+        *[changed.get(x, docs[x]).alias(x) for x in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    own_id = F.coalesce(docs["doc_id"].cast("long"), F.lit(2**63 - 1))
+    owners = docs.groupBy(F.xxhash64("text").alias("text_key")).agg(F.min(own_id).alias("own_id"))
+    groups = near_duplicate_groups(texts_of(docs)).groupBy("doc_id").agg(F.min("component_id").alias("component"))
+    kept = owners.join(groups, owners["text_key"] == groups["doc_id"]).groupBy("component").agg(
+        F.min(F.struct("own_id", "text_key")).alias("kept")).select("kept.*")
+    return docs.join(kept, (F.xxhash64(docs["text"]) == kept["text_key"]) & (own_id == kept["own_id"]),
+                     "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    found = benchmark_matches(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.where("doc_id is not null").join(found.where(F.size("hits") > 0), "doc_id", "left_anti")
+    found = benchmark_matches(texts_of(docs), spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return without_texts(docs, found.where(F.size("hits") > 0))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
