@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,14 +33,15 @@ from kitmetrics.session import checkpoint_dir
 _SEPARATORS = "".join(chr(x) for x in range(128) if chr(x) not in string.ascii_letters + string.digits)
 WORDS = LOWER.translate(bytes.maketrans(_SEPARATORS.encode(), b" " * len(_SEPARATORS)))
 
-INDEX_SCHEMA = ("doc_ids array<long>, doc_starts array<int>, terms array<string>, "
+INDEX_SCHEMA = ("segment long, doc_ids array<long>, doc_starts array<int>, terms array<string>, "
                 "term_starts array<int>, positions array<int>")
 #: Free positions after each document of a segment, so that no match reaches into the next one.
 GAP = 64
 #: Text bytes of a segment; a longer document is a segment of its own.
 SEGMENT_BYTES = 8_000_000
-#: Phrases of a search that tasks get at once; more are searched in several passes.
+#: Items, and bytes of their texts, that tasks get at once; more are searched in several passes.
 BLOCK_ITEMS = 20_000
+BLOCK_BYTES = 20_000_000
 #: Stands for a missing item id within a search.
 NO_ID = -2**63
 
@@ -47,7 +49,8 @@ NO_ID = -2**63
 def write_index(docs: DataFrame, path: str) -> None:
     """Write the positional index of ``docs`` at ``path``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_steps(batches, size=SEGMENT_BYTES):
+        first = TaskContext.get().partitionId() << 32
+        for segment, batch in enumerate(text_steps(batches, size=SEGMENT_BYTES), first):
             bounds, tokens = words(recoded(batch["text"], WORDS))
             gaps = np.arange(len(bounds)) * GAP
             places = np.arange(len(tokens)) + np.repeat(gaps[:-1], np.diff(bounds))
@@ -59,9 +62,9 @@ def write_index(docs: DataFrame, path: str) -> None:
                    pa.array(places[np.argsort(codes, kind="stable")]))
             kinds = (pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.int32())
             yield pa.record_batch(
-                [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x.cast(kind))
-                 for x, kind in zip(row, kinds, strict=True)],
-                ["doc_ids", "doc_starts", "terms", "term_starts", "positions"])
+                [pa.array([segment]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x.cast(kind))
+                                        for x, kind in zip(row, kinds, strict=True))],
+                ["segment", "doc_ids", "doc_starts", "terms", "term_starts", "positions"])
 
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, INDEX_SCHEMA).write.parquet(path)
 
@@ -113,9 +116,9 @@ def phrase_windows(items: pd.DataFrame, size: int) -> tuple[np.ndarray, pa.Array
 
 def search_index(spark: SparkSession, path: str, items: pd.DataFrame, size: int,
                  distance: int) -> DataFrame:
-    """(doc_id, n_words, hits, items, near_items) per indexed document.
+    """(segment, place, doc_id, n_words, hits, items, near_items) per indexed document.
 
-    ``hits`` are the places of the document's words inside any matching window.
+    ``segment`` and its ``place`` there tell documents apart, ``hits`` are the places of the document's words inside any matching window.
     """
     if distance > GAP:
         raise ValueError(f"the index keeps documents {GAP} words apart; distance is {distance}")
@@ -124,11 +127,14 @@ def search_index(spark: SparkSession, path: str, items: pd.DataFrame, size: int,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                row = {name: batch[name][i].values for name in batch.schema.names}
-                yield _search_segment(row, owners, terms, windows, distance)
+                row = {name: batch[name][i].values for name in batch.schema.names if name != "segment"}
+                found = _search_segment(row, owners, terms, windows, distance)
+                yield pa.record_batch(
+                    [pa.repeat(batch["segment"][i], len(found)), pa.array(np.arange(len(found))), *found.columns],
+                    ["segment", "place", *found.schema.names])
 
     return spark.read.schema(INDEX_SCHEMA).parquet(path).mapInArrow(
-        run, "doc_id long, n_words int, hits array<int>, items array<long>, near_items array<long>")
+        run, "segment long, place long, doc_id long, n_words int, hits array<int>, items array<long>, near_items array<long>")
 
 
 def _search_segment(row: dict[str, pa.Array], owners: np.ndarray, terms: pa.Array,
@@ -176,8 +182,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, size: int = 10,
     words inside one, ``near_items`` the items with such a run whose words all stand
     within ``distance`` of its rarest one, in any order. Texts without words, null
     ones too, match nothing. An item without an id has hits, but isn't listed. The
-    items go to the tasks in blocks, so their number isn't limited by memory; if
-    there are several, rows with the same ``doc_id`` become one.
+    items go to the tasks in blocks, so their number isn't limited by memory.
     """
     spark = docs.sparkSession
     path = f"{checkpoint_dir(spark)}/phrase-index-{uuid.uuid4().hex}"
@@ -185,7 +190,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, size: int = 10,
     found, block = [], []
     rows = items.select(F.coalesce(F.col("item_id").cast("long"), F.lit(NO_ID)), "text").toLocalIterator()
     while not found or block:
-        block = [row for _, row in zip(range(BLOCK_ITEMS), rows, strict=False)]
+        block, size_left = [], BLOCK_BYTES
+        while len(block) < BLOCK_ITEMS and size_left > 0 and (row := next(rows, None)):
+            block.append(row)
+            size_left -= len(row[1] or "")
         if block or not found:
             frame = pd.DataFrame(block, columns=["item_id", "text"])
             found.append(search_index(spark, path, frame, size, distance).checkpoint())
@@ -193,8 +201,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, size: int = 10,
     if len(found) > 1:
         merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(x)))).alias(x)
                   for x in ("hits", "items", "near_items")]
-        result = reduce(DataFrame.unionByName, found).groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"), *merged)
+        result = reduce(DataFrame.unionByName, found).groupBy("segment", "place").agg(
+            F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), *merged)
+    result = result.drop("segment", "place")
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
     return result.withColumns({x: F.array_remove(x, NO_ID) for x in ("items", "near_items")})

@@ -330,7 +330,9 @@ def test_words_between_texts_stay_apart():
     assert bounds.tolist() == [0, 2, 2, 3] and found.to_pylist() == ["a", "b", "c"]
 
 
-def test_missing_and_repeated_ids(spark):
+@pytest.mark.parametrize("block", [1, 100])
+def test_missing_and_repeated_ids(spark, monkeypatch, block):
+    monkeypatch.setattr(phrase_index, "BLOCK_ITEMS", block)
     passage = " ".join(f"This is made up sentence number {i} of many." for i in range(8))
     rows = [(None, passage), (1, f"First.\n{passage}"), (1, f"First.\n{passage}"), (1, f"Same id.\n{passage}"),
             (2, f"Second.\n{passage}"), (None, None)]
