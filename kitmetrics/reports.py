@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitmetrics.jobs import finance, refresh, review
+from kitmetrics.jobs import finance, history, refresh, review
 from kitmetrics.operators import components
 from kitmetrics.plans import (
     allocation,
@@ -528,3 +528,12 @@ def slot_headings(spark: SparkSession, base: str) -> DataFrame:
 def hourly_orders_stream(spark: SparkSession, base: str) -> DataFrame:
     out = _out(spark, base, "hourly_orders_stream")
     return hourly.hourly_orders_stream(spark, table_path(base, "order_boxes"), out, f"{out}/checkpoint")
+
+
+# What earlier loads said
+def forecast_history_job(spark: SparkSession, base: str) -> DataFrame:
+    return history.forecast_history_job(spark, base, _out(spark, base, "reports"))
+
+
+def customers_by_week_range(spark: SparkSession, base: str) -> DataFrame:
+    return history.customers_by_week_range(spark, base, _out(spark, base, "reports"))
