@@ -176,6 +176,15 @@ def test_benchmark_matches(spark, monkeypatch, block):
     assert found[5]["near_items"] == [1]
 
 
+def test_index_files_hold_few_segments(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(phrase_index, "SEGMENT_BYTES", 10)
+    docs = documents(spark, [f"text {i}" for i in range(20)]).coalesce(1)
+    phrase_index.write_index(docs, str(tmp_path / "index"))
+    rows = spark.read.parquet(str(tmp_path / "index")).groupBy(F.input_file_name()).count().collect()
+    assert sum(x["count"] for x in rows) == 20
+    assert max(x["count"] for x in rows) <= phrase_index.FILE_SEGMENTS
+
+
 def vocabulary():
     return pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
