@@ -6,13 +6,15 @@ All texts in these tests are made up.
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from kitmetrics.llm.collocations import find_collocations
+from kitmetrics.llm.collocations import BLOCK, RUN_SLOTS, counted_windows, find_collocations
 from kitmetrics.llm.filter_audit import audit_filters, bit_counts
 from kitmetrics.llm.minhash import near_duplicate_sets
 
@@ -116,6 +118,18 @@ def test_collocations_match_brute_force(spark):
     assert find_collocations(documents(spark, [])).collect() == []
 
 
+def test_windows_of_a_large_batch_take_little_memory():
+    words = np.array([f"word{x}" for x in range(1000)])
+    texts = [" ".join(words[np.random.default_rng(i).integers(0, 1000, 1000)]) for i in range(2000)]
+    batch = pa.record_batch([pa.array(texts), pa.array(["en"] * len(texts))], ["text", "lang"])
+    frequent = np.full((RUN_SLOTS // BLOCK, BLOCK // 8), 255, np.uint8)
+    tracemalloc.start()
+    assert sum(sum(x["n"].to_pylist()) for x in counted_windows([batch], frequent)) == 2_000_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000_000
+
+
 def test_bit_counts_match_plain_sums():
     random = np.random.default_rng(3)
     for size, groups in ((0, 2), (1, 1), (1000, 7), (5000, 900)):
