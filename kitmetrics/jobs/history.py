@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kitmetrics.session import output_dir
-from kitmetrics.sinks import read_table, upsert, write_table
+from kitmetrics.sinks import gathered, read_table, table_exists, upsert, write_table
 from kitmetrics.sources.tables import load
 
 LINE_KEY = ["version", "week", "entity", "dc", "slot", "recipe_size", "sku_code", "supplier_code"]
@@ -36,23 +36,33 @@ def _week_folder() -> Column:
     return F.concat(F.lit("w"), F.coalesce("week", F.lit("")))
 
 
+def _line_id() -> Column:
+    return F.md5(F.to_json(F.struct(*LINE_KEY)))
+
+
 def load_states(lines: DataFrame) -> DataFrame:
     """Quantity and cost of each forecast line at each of its load times; equal rows count once.
 
-    Rows without a load time belong to no load.
+    Rows without a load time belong to no load. Of the columns that aren't used, only a hash
+    is shuffled. It tells apart the few rows of a line and load, and where they have nulls.
     """
-    line_id = F.md5(F.to_json(F.struct(*LINE_KEY)))
+    line = ["week_folder", "_share", *LINE_KEY]
+    others = [F.col(x) for x in lines.columns if x not in (*LINE_KEY, "loaded_at")]
+    used = lines.where("loaded_at is not null").select(
+        _week_folder().alias("week_folder"), *LINE_KEY, "loaded_at", "forecast_sku_quantity", "forecast_total_cost",
+        F.xxhash64(*others, *(x.isNull() for x in others)).alias("_others"))
     return (
-        lines.where("loaded_at is not null").distinct().groupBy(*LINE_KEY, "loaded_at").agg(
+        gathered(used, ["week_folder"], LINE_KEY).distinct().groupBy(*line, "loaded_at").agg(
             F.sum("forecast_sku_quantity").cast("decimal(38,2)").alias("quantity"),
             F.sum("forecast_total_cost").cast("decimal(38,2)").alias("cost"))
-        .withColumns({"line_id": line_id, "week_folder": _week_folder()}).select(*LOADS.fieldNames())
+        .withColumn("line_id", _line_id()).select(*LOADS.fieldNames())
     )
 
 
 def periods(states: DataFrame) -> DataFrame:
     """From when to when each state of a line held; a load that changes nothing opens no period."""
-    line = Window.partitionBy("line_id").orderBy("loaded_at")
+    states = gathered(states, ["week_folder"], ["line_id"])
+    line = Window.partitionBy("week_folder", "_share", "line_id").orderBy("loaded_at")
     state = F.struct("quantity", "cost")
     changed = states.withColumn("_before", F.lag(state).over(line)).where(
         F.col("_before").isNull() | ~F.col("_before").eqNullSafe(state))
@@ -68,10 +78,15 @@ def add_forecast_loads(spark: SparkSession, lines: DataFrame, out: str) -> DataF
     can still be put in between, and a run that stopped can simply be repeated.
     """
     loads, history = f"{out}/loads", f"{out}/periods"
-    upsert(spark, load_states(lines), loads, ["week_folder", "line_id", "loaded_at"], ["week_folder"], LOADS)
-    touched = load_states(lines).select("week_folder", "line_id").distinct()
-    states = read_table(spark, loads, LOADS).join(touched, ["week_folder", "line_id"], "left_semi")
-    upsert(spark, periods(states), history, ["week_folder", "line_id"], ["week_folder"], PERIODS)
+    first = not table_exists(spark, loads)
+    upsert(spark, load_states(lines), loads, ["week_folder", "line_id", "loaded_at"], ["week_folder"], LOADS,
+           rebalance=False)
+    states = read_table(spark, loads, LOADS)
+    if not first:
+        touched = lines.where("loaded_at is not null").select(
+            _week_folder().alias("week_folder"), _line_id().alias("line_id")).distinct()
+        states = states.join(touched, ["week_folder", "line_id"], "left_semi")
+    upsert(spark, periods(states), history, ["week_folder", "line_id"], ["week_folder"], PERIODS, rebalance=False)
     return read_table(spark, history, PERIODS).select(
         *LINE_KEY, F.col("quantity").cast("double"), F.col("cost").cast("double"), "valid_from", "valid_to")
 

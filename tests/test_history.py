@@ -74,3 +74,10 @@ def test_only_weeks_with_new_orders_are_summarised_again(spark, tmp_path):
     assert rows_of(found) == [
         ("AU", "W1", "W1", 1, 1.0), ("AU", "W1", "W2", 3, 2.0), ("AU", "W1", "W3", 4, 2.0), ("AU", "W2", "W2", 2, 2.0),
         ("AU", "W2", "W3", 3, 2.0), ("AU", "W3", "W3", 1, 0.0), (None, "W2", "W2", 1, 1.0)]
+
+
+def test_states_and_periods_shuffle_once(spark, data_dir):
+    lines = load(spark, f"{data_dir}/sf0.001", "forecast_lines")
+    for found in (history.load_states(lines), history.periods(spark.createDataFrame([], history.LOADS))):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
