@@ -67,3 +67,9 @@ def test_matches_union_find_on_forecast_lines(spark, data_dir):
         "where sku_code is not null and supplier_code is not null").fetchall()
     fl = spark.read.parquet(f"{folder}/forecast_lines.parquet")
     assert rows_of(supplier_sku_components(fl)) == _brute_force(edges)
+
+
+def test_components_broadcast_nothing(spark):
+    links = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "y")], "sku_code string, supplier_code string")
+    plan = supplier_sku_components(links)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
