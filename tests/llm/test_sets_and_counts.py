@@ -14,7 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from kitmetrics.llm.collocations import BLOCK, RUN_SLOTS, counted_windows, find_collocations
+from kitmetrics.llm.collocations import (
+    BLOCK,
+    RUN_SLOTS,
+    counted_windows,
+    find_collocations,
+    frequent_blocks,
+    packed_counts,
+)
 from kitmetrics.llm.filter_audit import audit_filters, bit_counts
 from kitmetrics.llm.minhash import near_duplicate_sets
 
@@ -130,6 +137,22 @@ def test_windows_of_a_large_batch_take_little_memory():
     assert peak < 100_000_000
 
 
+def test_packed_counts_are_small_and_add_up():
+    random = np.random.default_rng(4)
+    common = random.integers(0, RUN_SLOTS, 500)
+    slots = [np.concatenate([random.integers(0, RUN_SLOTS, 1_000_000), np.repeat(common, times)]).astype(np.uint32)
+             for times in (1, 4, 2)]
+    packed = [packed_counts(x, 6) for x in slots]
+    size = sum(len(pa.compress(buffer, codec="lz4", asbytes=True))
+               for column in packed[0].columns for buffer in column.buffers() if buffer)
+    assert size < 3 * len(slots[0])
+    values, counts = np.unique(np.concatenate(slots), return_counts=True)
+    found = [block * BLOCK + np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little"))
+             for batch in frequent_blocks(packed, 6)
+             for block, bits in zip(*(x.to_pylist() for x in batch.columns), strict=True)]
+    assert sorted(np.concatenate(found)) == values[counts >= 6].tolist()
+
+
 def test_bit_counts_match_plain_sums():
     random = np.random.default_rng(3)
     for size, groups in ((0, 2), (1, 1), (1000, 7), (5000, 900)):
