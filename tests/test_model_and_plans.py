@@ -101,3 +101,10 @@ def test_weeks_without_orders_are_predicted_and_not_held_out(spark):
     splits = {(r.week, r.split) for r in scored.where("predicted_kits is not null").collect()}
     assert {w for w, s in splits if s == "holdout"} == {f"2025-W{w}" for w in range(24, 28)}
     assert {w for w, s in splits if s == "unlabelled"} == {f"2025-W{w}" for w in range(28, 32)}
+
+
+def test_supplier_costs_are_dealt_out_before_they_are_added_up(spark, base):
+    lines = load(spark, base, "forecast_lines")
+    for read, tasks in ((1, 8), (3, 24)):
+        found = cpk.supplier_cost_by_dc_size(lines.limit(100).repartition(read))
+        assert found.rdd.getNumPartitions() == 3 * tasks
