@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from kitmetrics.llm import minhash
 from kitmetrics.llm.collocations import (
     BLOCK,
     RUN_SLOTS,
@@ -74,6 +75,29 @@ def test_near_duplicate_sets_match_all_pairs(spark, monkeypatch):
     assert all(x.kept == (x.doc_id == x.component_id) for x in rows.values())
 
 
+def test_near_duplicate_sets_compare_few_pairs_of_a_large_group(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    base = [f"w{x}" for x in random.integers(0, 500, 200)]
+    texts = []
+    for i in range(240):
+        # every fourth copy is edited too much to be linked with most others
+        copy = list(base)
+        for place in random.choice(200, random.integers(14, 30) if i % 4 == 0 else random.integers(1, 8), False):
+            copy[place] = f"new{random.integers(0, 3000)}"
+        texts.append(" ".join(copy))
+    compared, likely = [], minhash._likely
+
+    def counted(pairs, nodes, min_percent):
+        compared.append(pairs.count())
+        return likely(pairs, nodes, min_percent)
+
+    monkeypatch.setattr(minhash, "_likely", counted)
+    found = near_duplicate_sets(documents(spark, [(i, x, None, None) for i, x in enumerate(texts)]), 2)
+    rows = {x.doc_id: x for x in found.collect()}
+    assert [(rows[i].n_shingles, rows[i].component_id) for i in range(len(texts))] == brute_force_groups(texts, 2)
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_near_duplicate_sets_of_odd_rows(spark):
     text = " ".join(f"word{i}" for i in range(80))
     rows = [(1, text), (1, "another text"), (1, text), (None, text), (None, None), (7, f"{text} more")]
