@@ -140,9 +140,10 @@ with states as (
     window line as (partition by version, week, entity, dc, slot, recipe_size, sku_code, supplier_code order by loaded_at)
 )
 select version, week, entity, dc, slot, recipe_size, sku_code, supplier_code, quantity::double as quantity,
-       cost::double as cost, loaded_at as valid_from,
-       lead(loaded_at) over (partition by version, week, entity, dc, slot, recipe_size, sku_code, supplier_code
-                             order by loaded_at) as valid_to
+       cost::double as cost, make_timestamp(epoch_us(loaded_at)) as valid_from,
+       make_timestamp(epoch_us(lead(loaded_at) over (
+           partition by version, week, entity, dc, slot, recipe_size, sku_code, supplier_code
+           order by loaded_at))) as valid_to
 from numbered
 where n = 1 or quantity is distinct from old_quantity or cost is distinct from old_cost
 """

@@ -47,7 +47,8 @@ picked as (
 loads as (
     select week, entity, lower(version) as version, loaded_at, sum(forecast_total_cost) as cost
     from forecast_lines group by all)
-select p.order_line_items_id, p.week, p.entity, p.created_at, p.loaded as forecast_loaded_at, p.version,
+select p.order_line_items_id, p.week, p.entity, make_timestamp(epoch_us(p.created_at)) as created_at,
+       make_timestamp(epoch_us(p.loaded)) as forecast_loaded_at, p.version,
        (epoch_us(p.created_at) - epoch_us(p.loaded)) / 3600000000 as age_hours,
        case when count(p.loaded) > 0 then coalesce(sum(f.cost), 0)::double end as known_cost
 from picked p left join loads f
@@ -152,8 +153,8 @@ bursts as (
     select *, sum(case when epoch_us(loaded_at) - epoch_us(earlier) > 6 * 3600000000 then 1 else 0 end)
         over (partition by table_name, week, entity order by loaded_at) as burst
     from late)
-select table_name, week, entity, min(loaded_at) as first_loaded_at, max(loaded_at) as last_loaded_at,
-       count(*) as late_rows
+select table_name, week, entity, make_timestamp(epoch_us(min(loaded_at))) as first_loaded_at,
+       make_timestamp(epoch_us(max(loaded_at))) as last_loaded_at, count(*) as late_rows
 from bursts group by table_name, week, entity, burst
 """
 
