@@ -98,6 +98,34 @@ def test_near_duplicate_sets_compare_few_pairs_of_a_large_group(spark, monkeypat
     assert sum(compared) < 20 * len(texts)
 
 
+def test_sets_that_share_edits_with_a_large_group_join_it_by_few_pairs(spark, monkeypatch):
+    copies = 40
+    centre, edits = range(100), range(1000, 1010)
+    sets = [[*centre], *([*centre, *edits, 2000 + i] for i in range(copies))]
+    # too far from the centre, but similar to every copy with the same edits
+    sets += [[*centre, *edits, *range(3000 + 16 * i, 3016 + 16 * i)] for i in range(copies)]
+    hashed = [np.sort(minhash.mixed(np.array(x, np.uint64))) for x in sets]
+    full = spark.createDataFrame(
+        [(i, x.view(np.int64).tolist()) for i, x in enumerate(hashed)], "node long, shingles array<long>")
+    nodes = spark.createDataFrame(
+        [(i, bytearray(x.tobytes())) for i, x in enumerate(minhash.registers(hashed))],
+        "node long, registers binary")
+    placed = spark.createDataFrame(
+        [(i, len(x), 0 if i <= copies else i, 0, 0) for i, x in enumerate(sets)],
+        "node long, size long, component long, host long, centre long")
+    compared, likely = [], minhash._likely
+
+    def counted(pairs, nodes, min_percent):
+        compared.append(pairs.count())
+        return likely(pairs, nodes, min_percent)
+
+    monkeypatch.setattr(minhash, "_likely", counted)
+    links = minhash._further_links(placed, full, nodes, 80).collect()
+    assert {max(x) for x in links} == set(range(copies + 1, 2 * copies + 1))
+    assert all(min(x) <= copies for x in links)
+    assert 0 < sum(compared) < 4 * len(sets)
+
+
 def test_near_duplicate_sets_of_odd_rows(spark):
     text = " ".join(f"word{i}" for i in range(80))
     rows = [(1, text), (1, "another text"), (1, text), (None, text), (None, None), (7, f"{text} more")]
